@@ -10,7 +10,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 DEFAULT_CONF = {
     "spark.sql.adaptive.enabled": "true",
@@ -52,3 +52,10 @@ def shared_dir(spark: SparkSession) -> str:
 def run_dir(spark: SparkSession, name: str) -> str:
     """A new, unique folder under the shared working folder for one run of a job."""
     return f"{shared_dir(spark)}/tarmac/{name}/{uuid.uuid4().hex}"
+
+
+def reliable(df: DataFrame) -> DataFrame:
+    """Materialise ``df`` in the shared checkpoint folder and cut its lineage, so several
+    consumers read the stored rows instead of recomputing them, even after an executor loss."""
+    shared_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
