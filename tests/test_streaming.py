@@ -116,3 +116,36 @@ def test_daily_departures(spark, scratch, source):
         on_time, late = expected.get(key, (0, 0))
         expected[key] = (on_time, late + 1) if r["LOADED_AT"] >= cutoff else (on_time + 1, late)
     assert same_multiset(got.collect(), [(*k, *v) for k, v in expected.items()])
+
+
+def test_location_runs_streamed_in_parts(spark, scratch):
+    import location_model as model
+    from tarmac.streaming import locations as sl
+
+    folder = os.path.join(data_root(), "odd")
+    table = pq.read_table(f"{folder}/location_responses.parquet").sort_by("fetched_at")
+    rows = table.to_pylist()
+    landing = f"{scratch}/landing"
+    deliver(landing, table, 5, 0, 3)
+    result, cp = f"{scratch}/out", f"{scratch}/cp"
+    sl.stream_top_locations(sl.response_stream(spark, landing, max_files_per_trigger=1), result, cp)
+    deliver(landing, table, 5, 3, 5)
+    # Re-deliver an earlier file: its identical responses must change nothing.
+    pq.write_table(table.slice(0, 10), f"{landing}/part-again.parquet")
+    got = sl.stream_top_locations(sl.response_stream(spark, landing, max_files_per_trigger=1),
+                                  result, cp).collect()
+    assert same_multiset(got, model.top_locations(rows)), diff(got, model.top_locations(rows))
+
+
+def test_location_refresh_streamed(spark, scratch):
+    import location_model as model
+    from tarmac.streaming import locations as sl
+
+    folder = os.path.join(data_root(), "odd")
+    table = pq.read_table(f"{folder}/location_responses.parquet").sort_by("fetched_at")
+    landing = f"{scratch}/landing"
+    deliver(landing, table, 4, 0, 4)
+    name = "stream_refresh_" + os.path.basename(scratch).replace("-", "_")
+    got = sl.stream_location_refresh(sl.response_stream(spark, landing, max_files_per_trigger=1),
+                                     name, f"{scratch}/table", f"{scratch}/cp").collect()
+    assert same_multiset(got, model.refreshed_table(table.to_pylist()))
