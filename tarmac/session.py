@@ -54,8 +54,13 @@ def run_dir(spark: SparkSession, name: str) -> str:
     return f"{shared_dir(spark)}/tarmac/{name}/{uuid.uuid4().hex}"
 
 
-def reliable(df: DataFrame) -> DataFrame:
-    """Materialise ``df`` in the shared checkpoint folder and cut its lineage, so several
-    consumers read the stored rows instead of recomputing them, even after an executor loss."""
-    shared_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+def reliable(df: DataFrame, name: str = "materialized") -> DataFrame:
+    """Write ``df`` once as Parquet under the shared working folder and read it back.
+
+    Several consumers then read the stored rows instead of recomputing them, and the lineage is
+    cut, so a lost executor never sends the job back to the original inputs. (A reliable RDD
+    checkpoint would compute the rows twice: once for the action, once for the checkpoint.)
+    """
+    path = run_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
