@@ -159,3 +159,22 @@ def approx_top_aircraft(flights: DataFrame, k: int = TOP_K, eps: float = 0.0005)
 
 def run_approx_top_aircraft(spark: SparkSession, data_dir: str) -> DataFrame:
     return approx_top_aircraft(tables.flights(spark, data_dir))
+
+
+def late_delivery_share(flights: DataFrame, lateness_days: int = 3) -> DataFrame:
+    """Per origin airport and flight month: rows, rows delivered at or after UTC midnight of
+    flight date + ``lateness_days``, and their share. Rows without a valid date are ignored.
+    Sizes the late-data problem that the streaming daily departures count separately."""
+    from tarmac.functions.dates import flight_date, utc_midnight
+
+    day = flight_date(F.col("YEAR"), F.col("MONTH"), F.col("DAY"))
+    rows = flights.select(day.alias("flight_date"), "ORIGIN_AIRPORT", "LOADED_AT").where(
+        F.col("flight_date").isNotNull())
+    late = F.col("LOADED_AT") >= utc_midnight(F.date_add(F.col("flight_date"), lateness_days))
+    counts = rows.groupBy("ORIGIN_AIRPORT", F.trunc("flight_date", "month").alias("month")).agg(
+        F.count(F.lit(1)).alias("rows"), F.count_if(late).alias("late_rows"))
+    return counts.withColumn("late_share", F.col("late_rows") / F.col("rows"))
+
+
+def run_late_delivery_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    return late_delivery_share(tables.flights(spark, data_dir))
