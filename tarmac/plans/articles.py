@@ -17,7 +17,7 @@ from tarmac.functions.dates import iso_weekday, run_calendar
 from tarmac.operators.joins import checked_broadcast
 from tarmac.operators.quality import key_violations
 from tarmac.session import run_dir
-from tarmac.sinks import replace_table
+from tarmac.sinks.tables import publish_table
 from tarmac.sources import tables
 
 RUN_WEEKDAYS = (1, 2, 3, 4, 5, 6)
@@ -49,11 +49,10 @@ def article_key_violations(articles: DataFrame) -> DataFrame:
     return key_violations(articles.select("id"), ["id"], "n")
 
 
-def articles_snapshot(articles: DataFrame, target: str) -> DataFrame:
-    """Copy the articles table unchanged into a Parquet table at ``target``; the previous
-    copy is replaced only when the whole read succeeds."""
-    replace_table(articles.select("id", "heading"), target)
-    return articles.sparkSession.read.parquet(target)
+def articles_snapshot(articles: DataFrame, table: str, base: str) -> DataFrame:
+    """Copy the articles unchanged into the Parquet catalog table ``table`` (a new version
+    folder under ``base``); the previous copy is replaced only when the whole read succeeds."""
+    return publish_table(articles.select("id", "heading"), table, base)
 
 
 # ---------------------------------------------------------------------------------------------
@@ -75,4 +74,6 @@ def run_article_key_violations(spark: SparkSession, data_dir: str) -> DataFrame:
 def run_articles_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     """Snapshot an exported articles table into Parquet (its row groups are read in parallel);
     a live warehouse is read with ``tarmac.sources.jdbc.read_table_in_ranges`` instead."""
-    return articles_snapshot(tables.articles(spark, data_dir), run_dir(spark, "articles_snapshot"))
+    base = run_dir(spark, "articles_snapshot")
+    return articles_snapshot(tables.articles(spark, data_dir),
+                             "tarmac_articles_" + base.rsplit("/", 1)[-1], base)

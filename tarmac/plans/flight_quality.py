@@ -24,7 +24,7 @@ from tarmac.operators.quality import (
 )
 from tarmac.schemas import FLIGHT_COLUMNS
 from tarmac.session import run_dir
-from tarmac.sinks import replace_table
+from tarmac.sinks.tables import publish_table
 from tarmac.sources import tables
 
 
@@ -99,12 +99,17 @@ def quarantine_flights(flights: DataFrame, path: str) -> tuple[DataFrame, DataFr
 # Jobs over a data folder
 
 
-def run_flights_load(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
-    """Conform the delivered flight files and replace the flights table with them; a failed
-    load leaves the previous table untouched."""
-    target = target or run_dir(spark, "flights_table")
-    replace_table(conform_flights(tables.flights(spark, data_dir)), target)
-    return spark.read.parquet(target)
+def _table_name(prefix: str, folder: str) -> str:
+    return f"{prefix}_{folder.rsplit('/', 1)[-1]}"
+
+
+def run_flights_load(spark: SparkSession, data_dir: str, table: str | None = None,
+                     base: str | None = None) -> DataFrame:
+    """Conform the delivered flight files and publish them as catalog table ``table`` (a new
+    version folder under ``base``); a failed load leaves the previous version in place."""
+    base = base or run_dir(spark, "flights_table")
+    table = table or _table_name("tarmac_flights", base)
+    return publish_table(conform_flights(tables.flights(spark, data_dir)), table, base)
 
 
 def run_flights_conform_check(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -115,11 +120,12 @@ def run_flight_duplicate_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return flight_duplicate_rows(tables.flights(spark, data_dir))
 
 
-def run_flights_dedup(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
-    """Write the deduplicated flights table and return it."""
-    target = target or run_dir(spark, "flights_dedup")
-    replace_table(flights_dedup(tables.flights(spark, data_dir)), target)
-    return spark.read.parquet(target)
+def run_flights_dedup(spark: SparkSession, data_dir: str, table: str | None = None,
+                      base: str | None = None) -> DataFrame:
+    """Publish the deduplicated flights as catalog table ``table`` and return it."""
+    base = base or run_dir(spark, "flights_dedup")
+    table = table or _table_name("tarmac_flights_dedup", base)
+    return publish_table(flights_dedup(tables.flights(spark, data_dir)), table, base)
 
 
 def run_flights_domain_violations(spark: SparkSession, data_dir: str) -> DataFrame:

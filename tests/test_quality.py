@@ -77,9 +77,9 @@ def test_conform_check_reports_each_column(spark, sf001):
 
 
 def test_failed_load_keeps_previous_table(spark, sf001, scratch):
-    target = f"{scratch}/flights"
-    flight_quality.run_flights_load(spark, sf001, target)
-    before = spark.read.parquet(target).count()
+    name = "flights_" + os.path.basename(scratch).replace("-", "_")
+    flight_quality.run_flights_load(spark, sf001, name, f"{scratch}/flights")
+    before = spark.table(name).count()
     bad = tables.flights(spark, sf001).withColumn(
         "DAY_OF_WEEK", F.when(F.col("DAY") == 3, F.lit(1.5)).otherwise(F.col("DAY_OF_WEEK").cast("double")))
     with pytest.raises(flight_quality.SchemaMismatch):
@@ -87,7 +87,12 @@ def test_failed_load_keeps_previous_table(spark, sf001, scratch):
     missing = tables.flights(spark, sf001).drop("TAXI_IN")
     with pytest.raises(flight_quality.SchemaMismatch):
         flight_quality.conform_flights(missing)
-    assert spark.read.parquet(target).count() == before
+    with pytest.raises(Exception):
+        flight_quality.publish_table(tables.flights(spark, sf001).withColumn(
+            "DAY", F.col("DAY") / F.when(F.col("DAY") == 5, 0).otherwise(1)), name, f"{scratch}/flights")
+    assert spark.table(name).count() == before
+    again = flight_quality.run_flights_load(spark, sf001, name, f"{scratch}/flights")
+    assert again.count() == before
     widened = tables.flights(spark, sf001).withColumn("DISTANCE", F.col("DISTANCE").cast("bigint"))
     assert flight_quality.conform_flights(widened).schema == tables.flights(spark, sf001).schema
 
