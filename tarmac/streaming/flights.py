@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tarmac.functions.dates import flight_date, utc_midnight
-from tarmac.operators.aggregate import delay_partials, finish_delay_stats, traffic
+from tarmac.operators.aggregate import delay_partials, finish_delay_stats
 from tarmac.operators.joins import checked_broadcast
 from tarmac.operators.quality import unmatched_codes, with_violations
 from tarmac.operators.topk import top_k
