@@ -15,7 +15,7 @@ def id_bounds(spark: SparkSession, url: str, table: str, id_column: str,
               properties: dict[str, str] | None = None) -> tuple[int | None, int | None]:
     query = f"(SELECT MIN({id_column}) AS lo, MAX({id_column}) AS hi FROM {table}) bounds"
     row = spark.read.jdbc(url, query, properties=properties or {}).first()
-    return (row["LO"] if "LO" in row else row["lo"]), (row["HI"] if "HI" in row else row["hi"])
+    return row[0], row[1]
 
 
 def read_table_in_ranges(spark: SparkSession, url: str, table: str, id_column: str,
