@@ -12,7 +12,12 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+# Joins broadcast a side only when its size is proven: by an explicit, count-checked broadcast
+# (tarmac.operators.joins) or by adaptive execution after it has measured the side's actual
+# shuffle output. Planner estimates alone never trigger a broadcast.
 DEFAULT_CONF = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.autoBroadcastJoinThreshold": "64MB",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
