@@ -178,3 +178,31 @@ def late_delivery_share(flights: DataFrame, lateness_days: int = 3) -> DataFrame
 
 def run_late_delivery_share(spark: SparkSession, data_dir: str) -> DataFrame:
     return late_delivery_share(tables.flights(spark, data_dir))
+
+
+# The delay-cause columns of the flight dictionary and the names of their totals.
+DELAY_CAUSES = {
+    "AIR_SYSTEM_DELAY": "air_system_minutes",
+    "SECURITY_DELAY": "security_minutes",
+    "AIRLINE_DELAY": "airline_minutes",
+    "LATE_AIRCRAFT_DELAY": "late_aircraft_minutes",
+    "WEATHER_DELAY": "weather_minutes",
+}
+
+
+def delay_cause_breakdown(flights: DataFrame) -> DataFrame:
+    """Per airline code and flight month: flights arriving 15 or more minutes late and the total
+    minutes attributed to each delay cause (causes are filled only for such flights). Rows
+    without a valid flight date are ignored; NULL airline is a group."""
+    from tarmac.functions.dates import flight_date
+
+    day = flight_date(F.col("YEAR"), F.col("MONTH"), F.col("DAY"))
+    rows = flights.select(F.trunc(day, "month").alias("month"), "AIRLINE", "ARRIVAL_DELAY",
+                          *DELAY_CAUSES).where(F.col("month").isNotNull())
+    totals = [F.sum(F.col(src).cast("bigint")).alias(dst) for src, dst in DELAY_CAUSES.items()]
+    return rows.groupBy("AIRLINE", "month").agg(
+        F.count_if(F.col("ARRIVAL_DELAY") >= 15).alias("delayed_flights"), *totals)
+
+
+def run_delay_cause_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
+    return delay_cause_breakdown(tables.flights(spark, data_dir))
