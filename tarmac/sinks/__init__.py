@@ -1,9 +1,8 @@
-"""Writers: Parquet result folders, staged table replacement, partition replacement,
-catalog tables and JDBC targets."""
+"""Writers: Parquet result folders, partition replacement, versioned catalog tables and JDBC
+targets."""
 
 from tarmac.sinks.files import (
     assert_not_input,
     replace_partitions,
-    replace_table,
     write_result,
 )
