@@ -4,6 +4,10 @@ Each job reads the flight files of a landing folder as a stream and leaves a res
 content equals the batch report over all files read, however the files are split into batches.
 ``result`` and ``checkpoint`` are folders owned by the job; restarting with the same checkpoint
 resumes after the last committed batch.
+
+By default a job drains the files that have landed and returns its result. Given
+``processing_time`` (for example ``"1 minute"``) it instead keeps running and returns the
+``StreamingQuery``; the result folder is then updated after every micro-batch.
 """
 
 from __future__ import annotations
@@ -28,52 +32,67 @@ def flight_stream(spark: SparkSession, folder: str, pattern: str | None = None,
     return file_stream(spark, folder, FLIGHTS, pattern, max_files_per_trigger)
 
 
-def _complete(aggregated: DataFrame, result: str, checkpoint: str, finish) -> DataFrame:
+def _complete(aggregated: DataFrame, result: str, checkpoint: str, finish,
+              processing_time: str | None = None):
     writer = (aggregated.writeStream.outputMode("complete")
               .foreachBatch(overwrite_each_batch(result, finish)))
-    run(writer, checkpoint)
-    return aggregated.sparkSession.read.parquet(result)
+    query = run(writer, checkpoint, processing_time=processing_time)
+    return query if processing_time else aggregated.sparkSession.read.parquet(result)
+
+
+def _append(rows: DataFrame, result: str, checkpoint: str, processing_time: str | None = None,
+            partition_by: tuple[str, ...] = ()):
+    writer = rows.writeStream.format("parquet").outputMode("append")
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    query = run(writer, checkpoint, path=result, processing_time=processing_time)
+    return query if processing_time else rows.sparkSession.read.parquet(result)
 
 
-def stream_top_aircraft(stream: DataFrame, result: str, checkpoint: str, k: int = 10) -> DataFrame:
+def stream_top_aircraft(stream: DataFrame, result: str, checkpoint: str, k: int = 10,
+                        processing_time: str | None = None):
     """Per-tail counts in the state store; after each batch the top k replace the result."""
     counts = (stream.where(F.col("TAIL_NUMBER").isNotNull())
               .groupBy("TAIL_NUMBER").agg(F.count(F.lit(1)).alias("count")))
     out = _complete(counts, result, checkpoint,
-                    lambda df: top_k(df, [F.desc("count"), F.asc("TAIL_NUMBER")], k).coalesce(1))
-    return out.orderBy(F.desc("count"), F.asc("TAIL_NUMBER"))
+                    lambda df: top_k(df, [F.desc("count"), F.asc("TAIL_NUMBER")], k).coalesce(1),
+                    processing_time)
+    return out if processing_time else out.orderBy(F.desc("count"), F.asc("TAIL_NUMBER"))
 
 
 def stream_airport_delay_stats(stream: DataFrame, result: str, checkpoint: str,
-                               threshold: int = 1000) -> DataFrame:
+                               threshold: int = 1000, processing_time: str | None = None):
     """Per-airport partial delay state (count, sum, min, max, exact moments); the published
     statistics are finished from the state after each batch."""
     keys = ["ORIGIN_AIRPORT"]
     return _complete(delay_partials(stream, keys), result, checkpoint,
-                     lambda df: finish_delay_stats(df, keys, threshold))
+                     lambda df: finish_delay_stats(df, keys, threshold), processing_time)
 
 
-def stream_traffic_air_time(stream: DataFrame, result: str, checkpoint: str) -> DataFrame:
+def stream_traffic_air_time(stream: DataFrame, result: str, checkpoint: str,
+                            processing_time: str | None = None):
     keys = ["ORIGIN_AIRPORT"]
     partial = stream.groupBy(*keys).agg(
         F.count(F.col(keys[0])).alias("tail_count"),
         F.sum("AIR_TIME").alias("_air_sum"),
         F.count("AIR_TIME").alias("_air_n"))
     return _complete(partial, result, checkpoint, lambda df: df.select(
-        *keys, "tail_count", (F.col("_air_sum") / F.col("_air_n")).alias("avg_air_time")))
+        *keys, "tail_count", (F.col("_air_sum") / F.col("_air_n")).alias("avg_air_time")),
+        processing_time)
 
 
 def stream_unknown_code_counts(stream: DataFrame, airlines: DataFrame, airports: DataFrame,
-                               result: str, checkpoint: str) -> DataFrame:
+                               result: str, checkpoint: str, processing_time: str | None = None):
     """Flight rows per (role, code) in state; codes matching a list are removed when the
     result is published, so a list can be corrected without replaying the stream."""
     dims = checked_broadcast(dimension_codes(airlines, airports).distinct())
     return _complete(flight_codes(stream), result, checkpoint,
-                     lambda df: unmatched_codes(df, dims).select("role", "code", "flights"))
+                     lambda df: unmatched_codes(df, dims).select("role", "code", "flights"),
+                     processing_time)
 
 
 def stream_daily_departures(stream: DataFrame, result: str, checkpoint: str,
-                            lateness_days: int = 3) -> DataFrame:
+                            lateness_days: int = 3, processing_time: str | None = None):
     """Departures per flight date and origin, split into rows delivered in time and rows
     delivered at or after UTC midnight of flight date + ``lateness_days``.
 
@@ -90,33 +109,31 @@ def stream_daily_departures(stream: DataFrame, result: str, checkpoint: str,
     counts = rows.groupBy("flight_date", "ORIGIN_AIRPORT").agg(
         F.count_if(~late | F.col("LOADED_AT").isNull()).alias("flights"),
         F.count_if(late).alias("late_rows"))
-    return _complete(counts, result, checkpoint, lambda df: df)
+    return _complete(counts, result, checkpoint, lambda df: df, processing_time)
 
 
 def stream_flight_dashboard(stream: DataFrame, airlines: DataFrame, airports: DataFrame,
-                            result: str, checkpoint: str) -> DataFrame:
+                            result: str, checkpoint: str, processing_time: str | None = None):
     """Stream-static joins against the broadcast code lists, appended through the file sink."""
-    rows = flight_dashboard(stream, airlines, airports)
-    run(rows.writeStream.format("parquet").outputMode("append"), checkpoint, path=result)
-    return stream.sparkSession.read.parquet(result)
+    return _append(flight_dashboard(stream, airlines, airports), result, checkpoint,
+                   processing_time)
 
 
-def stream_flights_quarantine(stream: DataFrame, result: str, checkpoint: str
-                              ) -> tuple[DataFrame, DataFrame]:
+def stream_flights_quarantine(stream: DataFrame, result: str, checkpoint: str,
+                              processing_time: str | None = None):
     """Tag each row with the domain rules it breaks and append it once, under
     ``outcome=clean`` or ``outcome=quarantine``; returns (clean, quarantine)."""
     tagged = with_violations(stream).withColumn(
         "outcome", F.when(F.size("violations") > 0, "quarantine").otherwise("clean"))
-    run(tagged.writeStream.format("parquet").outputMode("append").partitionBy("outcome"),
-        checkpoint, path=result)
-    written = stream.sparkSession.read.parquet(result)
+    written = _append(tagged, result, checkpoint, processing_time, ("outcome",))
+    if processing_time:
+        return written
     clean = written.where(F.col("outcome") == "clean").drop("violations", "outcome")
     quarantine = written.where(F.col("outcome") == "quarantine").drop("outcome")
     return clean, quarantine
 
 
-def stream_incremental_load(stream: DataFrame, target: str, checkpoint: str) -> DataFrame:
+def stream_incremental_load(stream: DataFrame, target: str, checkpoint: str,
+                            processing_time: str | None = None):
     """Append each delivery to the flights table exactly once under the declared schema."""
-    run(conform_flights(stream).writeStream.format("parquet").outputMode("append"),
-        checkpoint, path=target)
-    return stream.sparkSession.read.parquet(target)
+    return _append(conform_flights(stream), target, checkpoint, processing_time)

@@ -149,3 +149,20 @@ def test_location_refresh_streamed(spark, scratch):
     got = sl.stream_location_refresh(sl.response_stream(spark, landing, max_files_per_trigger=1),
                                      name, f"{scratch}/table", f"{scratch}/cp").collect()
     assert same_multiset(got, model.refreshed_table(table.to_pylist()))
+
+
+def test_long_running_query_keeps_the_result_current(spark, scratch, source):
+    folder, table = source
+    landing = f"{scratch}/landing"
+    deliver(landing, table, 3, 0, 1)
+    query = fs.stream_top_aircraft(fs.flight_stream(spark, landing), f"{scratch}/out",
+                                   f"{scratch}/cp", processing_time="1 second")
+    try:
+        query.processAllAvailable()
+        deliver(landing, table, 3, 1, 3)
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    got = spark.read.parquet(f"{scratch}/out").orderBy("count", ascending=False).collect()
+    expected = flight_reports.top_aircraft(tables.flights(spark, folder)).collect()
+    assert same_multiset(got, expected)
