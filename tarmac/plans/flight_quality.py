@@ -62,6 +62,20 @@ def conform_flights(flights: DataFrame) -> DataFrame:
     return conform(flights, FLIGHT_COLUMNS)
 
 
+def check_delivered_files(flights: DataFrame) -> None:
+    """Raise when any file behind ``flights`` lacks a declared column (Spark would read the
+    column as NULL for that file instead of failing)."""
+    from pyspark.sql import functions as F
+
+    from tarmac.sources.conformance import file_schema_problems
+
+    problems = file_schema_problems(flights.sparkSession, flights.inputFiles(), FLIGHT_COLUMNS)
+    missing = problems.where(F.col("problem") == "missing").limit(20).collect()
+    if missing:
+        raise SchemaMismatch("delivered files lack declared columns: "
+                             + ", ".join(f"{r['file']}: {r['column_name']}" for r in missing))
+
+
 def flights_conform_check(spark: SparkSession, flights: DataFrame) -> DataFrame:
     return conform_report(spark, flights.schema, FLIGHT_COLUMNS)
 
@@ -109,7 +123,9 @@ def run_flights_load(spark: SparkSession, data_dir: str, table: str | None = Non
     version folder under ``base``); a failed load leaves the previous version in place."""
     base = base or run_dir(spark, "flights_table")
     table = table or _table_name("tarmac_flights", base)
-    return publish_table(conform_flights(tables.flights(spark, data_dir)), table, base)
+    delivered = tables.flights(spark, data_dir)
+    check_delivered_files(delivered)
+    return publish_table(conform_flights(delivered), table, base)
 
 
 def run_flights_conform_check(spark: SparkSession, data_dir: str) -> DataFrame:

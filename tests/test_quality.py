@@ -118,3 +118,23 @@ def test_dedup_and_duplicates_agree(spark, sf001):
     dups = flight_quality.flight_duplicate_rows(flights)
     extra = dups.agg(F.sum(F.col("copies") - 1)).first()[0] or 0
     assert flight_quality.flights_dedup(flights).count() == flights.count() - extra
+
+
+def test_a_file_lacking_a_column_fails_the_load(spark, sf001, scratch):
+    import pyarrow.parquet as pq
+
+    from tarmac.sources.conformance import file_schema_problems
+
+    table = pq.read_table(f"{sf001}/flights.parquet")
+    deliveries = f"{scratch}/deliveries/flights.parquet"
+    os.makedirs(deliveries)
+    pq.write_table(table.slice(0, 100), f"{deliveries}/part-0.parquet")
+    pq.write_table(table.slice(100, 100).drop(["TAXI_IN"]), f"{deliveries}/part-1.parquet")
+    flights = tables.flights(spark, f"{scratch}/deliveries")
+    problems = file_schema_problems(spark, flights.inputFiles(), flight_quality.FLIGHT_COLUMNS).collect()
+    assert [(r["column_name"], r["problem"]) for r in problems] == [("TAXI_IN", "missing")]
+    assert problems[0]["file"].endswith("part-1.parquet")
+    name = "flights_files_" + os.path.basename(scratch).replace("-", "_")
+    with pytest.raises(flight_quality.SchemaMismatch):
+        flight_quality.run_flights_load(spark, f"{scratch}/deliveries", name, f"{scratch}/t")
+    assert not spark.catalog.tableExists(name)
