@@ -1,5 +1,6 @@
 """Properties over generated flight rows: results do not depend on partitioning, statistics are
-ordered, the exact correlation agrees with a direct computation, and top-k equals a stable sort."""
+ordered, the exact correlation agrees with a direct computation, top-k equals a stable sort and
+the date rules agree with the calendar."""
 
 from __future__ import annotations
 
@@ -7,6 +8,7 @@ import math
 
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from helpers import rows_of
 from tarmac.plans import flight_reports
@@ -65,3 +67,32 @@ def test_top_aircraft_is_a_stable_sort(spark, rows, k):
     ordered = sorted(sorted(counts.items(), key=lambda kv: kv[0].encode("utf-8")),
                      key=lambda kv: kv[1], reverse=True)[:k]
     assert rows_of(flight_reports.top_aircraft(df.repartition(3), k).collect()) == ordered
+
+
+DATE_PARTS = st.tuples(st.one_of(st.none(), st.integers(-1, 10001), st.sampled_from([1900, 2000, 2019, 2020, 2100])),
+                       st.one_of(st.none(), st.integers(-1, 14)), st.one_of(st.none(), st.integers(-1, 32)),
+                       st.one_of(st.none(), st.integers(-1, 9)))
+
+
+@SETTINGS
+@given(st.lists(DATE_PARTS, min_size=1, max_size=40))
+def test_date_rules_agree_with_the_calendar(spark, parts):
+    import datetime as dt
+
+    from tarmac.operators.quality import with_violations
+
+    df = spark.createDataFrame(parts, "YEAR int, MONTH int, DAY int, DAY_OF_WEEK int").select(
+        "*", *[F.lit(None).cast(t).alias(c) for c, t in
+               [("DIVERTED", "int"), ("CANCELLED", "int"), ("CANCELLATION_REASON", "string")]])
+    got = [tuple(r["violations"]) for r in with_violations(df).collect()]
+    expected = []
+    for y, m, d, dow in parts:
+        try:
+            day = dt.date(y, m, d)
+        except (TypeError, ValueError):
+            day = None
+        rules = [] if day else ["bad_date"]
+        if dow is not None and (day is None or dow != day.isoweekday()):
+            rules.append("bad_day_of_week")
+        expected.append(tuple(rules))
+    assert got == expected
