@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from tarmac.functions.dates import iso_weekday, run_calendar
 from tarmac.operators.joins import checked_broadcast
 from tarmac.operators.quality import key_violations
-from tarmac.session import run_dir
+from tarmac.session import run_dir, run_table_name
 from tarmac.sinks.tables import publish_table
 from tarmac.sources import tables
 
@@ -76,4 +76,4 @@ def run_articles_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     a live warehouse is read with ``tarmac.sources.jdbc.read_table_in_ranges`` instead."""
     base = run_dir(spark, "articles_snapshot")
     return articles_snapshot(tables.articles(spark, data_dir),
-                             "tarmac_articles_" + base.rsplit("/", 1)[-1], base)
+                             run_table_name("tarmac_articles", base), base)

@@ -23,7 +23,7 @@ from tarmac.operators.quality import (
     with_violations,
 )
 from tarmac.schemas import FLIGHT_COLUMNS
-from tarmac.session import run_dir
+from tarmac.session import run_dir, run_table_name
 from tarmac.sinks.tables import publish_table
 from tarmac.sources import tables
 
@@ -113,16 +113,12 @@ def quarantine_flights(flights: DataFrame, path: str) -> tuple[DataFrame, DataFr
 # Jobs over a data folder
 
 
-def _table_name(prefix: str, folder: str) -> str:
-    return f"{prefix}_{folder.rsplit('/', 1)[-1]}"
-
-
 def run_flights_load(spark: SparkSession, data_dir: str, table: str | None = None,
                      base: str | None = None) -> DataFrame:
     """Conform the delivered flight files and publish them as catalog table ``table`` (a new
     version folder under ``base``); a failed load leaves the previous version in place."""
     base = base or run_dir(spark, "flights_table")
-    table = table or _table_name("tarmac_flights", base)
+    table = table or run_table_name("tarmac_flights", base)
     delivered = tables.flights(spark, data_dir)
     check_delivered_files(delivered)
     return publish_table(conform_flights(delivered), table, base)
@@ -140,7 +136,7 @@ def run_flights_dedup(spark: SparkSession, data_dir: str, table: str | None = No
                       base: str | None = None) -> DataFrame:
     """Publish the deduplicated flights as catalog table ``table`` and return it."""
     base = base or run_dir(spark, "flights_dedup")
-    table = table or _table_name("tarmac_flights_dedup", base)
+    table = table or run_table_name("tarmac_flights_dedup", base)
     return publish_table(flights_dedup(tables.flights(spark, data_dir)), table, base)
 
 

@@ -59,6 +59,11 @@ def run_dir(spark: SparkSession, name: str) -> str:
     return f"{shared_dir(spark)}/tarmac/{name}/{uuid.uuid4().hex}"
 
 
+def run_table_name(prefix: str, folder: str) -> str:
+    """A catalog table name unique to one run folder made by ``run_dir``."""
+    return f"{prefix}_{folder.rstrip('/').rsplit('/', 1)[-1]}"
+
+
 def reliable(df: DataFrame, name: str = "materialized") -> DataFrame:
     """Write ``df`` once as Parquet under the shared working folder and read it back.
 
