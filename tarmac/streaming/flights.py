@@ -92,14 +92,19 @@ def stream_unknown_code_counts(stream: DataFrame, airlines: DataFrame, airports:
 
 
 def stream_daily_departures(stream: DataFrame, result: str, checkpoint: str,
-                            lateness_days: int = 3, processing_time: str | None = None):
+                            lateness_days: int = 3, processing_time: str | None = None,
+                            closed_days: str | None = None):
     """Departures per flight date and origin, split into rows delivered in time and rows
     delivered at or after UTC midnight of flight date + ``lateness_days``.
 
     Lateness is decided per row from its own dates, never from batch arrival, so the counts do
     not depend on how deliveries are split into batches. Rows without a valid date are ignored.
-    A day's on-time count is final once deliveries pass its cutoff; later rows only add to
-    ``late_rows``.
+
+    Days are closed by the deliveries themselves: once a delivery stamped at or after a day's
+    cutoff has been processed, that day's on-time count is final and later rows can only add to
+    ``late_rows``. After every batch the closed days are written to ``closed_days`` (default
+    ``<result>_closed_days``) as (flight_date, closed_by), ``closed_by`` being the latest
+    delivery time seen.
     """
     day = flight_date(F.col("YEAR"), F.col("MONTH"), F.col("DAY"))
     rows = stream.select(day.alias("flight_date"), "ORIGIN_AIRPORT", "LOADED_AT").where(
@@ -108,8 +113,26 @@ def stream_daily_departures(stream: DataFrame, result: str, checkpoint: str,
     late = F.col("LOADED_AT") >= cutoff
     counts = rows.groupBy("flight_date", "ORIGIN_AIRPORT").agg(
         F.count_if(~late | F.col("LOADED_AT").isNull()).alias("flights"),
-        F.count_if(late).alias("late_rows"))
-    return _complete(counts, result, checkpoint, lambda df: df, processing_time)
+        F.count_if(late).alias("late_rows"),
+        F.max("LOADED_AT").alias("_last_delivery"))
+    closed_path = closed_days or f"{result.rstrip('/')}_closed_days"
+
+    def publish(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist()
+        try:
+            batch.drop("_last_delivery").write.mode("overwrite").parquet(result)
+            horizon = batch.agg(F.max("_last_delivery")).first()[0]
+            closed = batch.select("flight_date").distinct()
+            closed = (closed.where(cutoff <= F.lit(horizon)) if horizon is not None
+                      else closed.limit(0))
+            (closed.withColumn("closed_by", F.lit(horizon).cast("timestamp"))
+             .coalesce(1).write.mode("overwrite").parquet(closed_path))
+        finally:
+            batch.unpersist()
+
+    writer = counts.writeStream.outputMode("complete").foreachBatch(publish)
+    query = run(writer, checkpoint, processing_time=processing_time)
+    return query if processing_time else stream.sparkSession.read.parquet(result)
 
 
 def stream_flight_dashboard(stream: DataFrame, airlines: DataFrame, airports: DataFrame,

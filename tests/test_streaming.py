@@ -116,6 +116,12 @@ def test_daily_departures(spark, scratch, source):
         on_time, late = expected.get(key, (0, 0))
         expected[key] = (on_time, late + 1) if r["LOADED_AT"] >= cutoff else (on_time + 1, late)
     assert same_multiset(got.collect(), [(*k, *v) for k, v in expected.items()])
+    last = max(r["LOADED_AT"] for r in rows)
+    closed = {r["flight_date"] for r in spark.read.parquet(f"{scratch}/out_closed_days").collect()}
+    days = {k[0] for k in expected}
+    assert closed == {d for d in days
+                      if dt.datetime.combine(d + dt.timedelta(days=3), dt.time(), dt.timezone.utc) <= last}
+    assert closed
 
 
 def test_location_runs_streamed_in_parts(spark, scratch):
