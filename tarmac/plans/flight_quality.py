@@ -24,7 +24,7 @@ from tarmac.operators.quality import (
 )
 from tarmac.schemas import FLIGHT_COLUMNS
 from tarmac.session import run_dir, run_table_name
-from tarmac.sinks.tables import publish_table
+from tarmac.sinks.tables import publish_table, session_conf
 from tarmac.sources import tables
 
 
@@ -102,7 +102,9 @@ def quarantine_flights(flights: DataFrame, path: str) -> tuple[DataFrame, DataFr
     """
     tagged = with_violations(flights).withColumn(
         "outcome", F.when(F.size("violations") > 0, "quarantine").otherwise("clean"))
-    tagged.write.mode("overwrite").partitionBy("outcome").parquet(path)
+    # Two outcome folders: each task keeps both files open instead of sorting its rows first.
+    with session_conf(flights.sparkSession, "spark.sql.maxConcurrentOutputFileWriters", "2"):
+        tagged.write.mode("overwrite").partitionBy("outcome").parquet(path)
     written = flights.sparkSession.read.parquet(path)
     clean = written.where(F.col("outcome") == "clean").drop("violations", "outcome")
     quarantine = written.where(F.col("outcome") == "quarantine").drop("outcome")

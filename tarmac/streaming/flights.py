@@ -23,6 +23,7 @@ from tarmac.operators.topk import top_k
 from tarmac.plans.dashboard import dimension_codes, flight_codes, flight_dashboard
 from tarmac.plans.flight_quality import conform_flights
 from tarmac.schemas import FLIGHTS
+from tarmac.sinks.tables import session_conf
 from tarmac.streaming.common import file_stream, overwrite_each_batch, run
 
 
@@ -148,7 +149,9 @@ def stream_flights_quarantine(stream: DataFrame, result: str, checkpoint: str,
     ``outcome=clean`` or ``outcome=quarantine``; returns (clean, quarantine)."""
     tagged = with_violations(stream).withColumn(
         "outcome", F.when(F.size("violations") > 0, "quarantine").otherwise("clean"))
-    written = _append(tagged, result, checkpoint, processing_time, ("outcome",))
+    # Two outcome folders: each task keeps both files open instead of sorting its rows first.
+    with session_conf(stream.sparkSession, "spark.sql.maxConcurrentOutputFileWriters", "2"):
+        written = _append(tagged, result, checkpoint, processing_time, ("outcome",))
     if processing_time:
         return written
     clean = written.where(F.col("outcome") == "clean").drop("violations", "outcome")
