@@ -128,10 +128,11 @@ def score_quality(docs: DataFrame, labels: DataFrame,
     ).withColumn("predicted", (F.col("score") >= KEEP_FROM).cast("int"))
 
 
-def keep_good(docs: DataFrame, labels: DataFrame,
+def keep_good(docs: DataFrame, labels: DataFrame, examples: DataFrame | None = None,
               max_labelled: int = MAX_LABELLED) -> DataFrame:
-    """The rows of ``docs`` whose text scores 0.7 or more, with all their columns."""
-    model = fit_quality(docs, labels, max_labelled)
+    """The rows of ``docs`` whose text scores 0.7 or more, with all their columns. ``examples``:
+    documents with the texts that ``labels`` describe, if these aren't ``docs``."""
+    model = fit_quality(docs if examples is None else examples, labels, max_labelled)
     return docs.where(quality_score(F.col("text"), model, docs.sparkSession) >= KEEP_FROM)
 
 
