@@ -29,11 +29,12 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tarmac.llm.components import components
-from tarmac.llm.texts import spaced_words
+from tarmac.llm.texts import lower_ascii
 from tarmac.session import reliable
 from tarmac.sources.tables import read_table
 
-GROUPS = 256
+GROUPS = 128
+FULL = 65_535  # a count that doesn't fit 16 bits; it bounds nothing
 FAN_OUT = 16
 COMMON_SHARE = 2000  # shingles in over one in so many documents come last in the order
 SEEN = 3  # a task reports shingles that at least so many of its documents share
@@ -46,11 +47,11 @@ def shingles(text: str | None, size: int) -> np.ndarray:
     first, then a hash of the words. Fewer words make one shingle, no words none.
 
     Spark gives all Python workers the same PYTHONHASHSEED, on which the numbers rest."""
-    words = spaced_words(text)
+    words = lower_ascii(text).split()
     if not words:
         return np.zeros(0, np.uint64)
     if len(words) < size:
-        words = [" ".join(words)]
+        words = [b" ".join(words)]
     n = max(1, len(words) - size + 1)
     hashes = np.fromiter(map(hash, words), np.int64, len(words)).view(np.uint64)
     lengths = np.concatenate([[0], np.cumsum(np.fromiter(map(len, words), np.int64, len(words)))])
@@ -60,7 +61,8 @@ def shingles(text: str | None, size: int) -> np.ndarray:
         mixed = (mixed ^ (mixed >> np.uint64(29))) * FACTORS + hashes[i:i + n]
     mixed = (mixed ^ (mixed >> np.uint64(32))) * FACTORS
     size_left = 255 - np.minimum(lengths[width:] - lengths[:n], 255)
-    return np.unique(size_left.astype(np.uint64) << np.uint64(56) | mixed >> np.uint64(8))
+    found = np.sort(size_left.astype(np.uint64) << np.uint64(56) | mixed >> np.uint64(8))
+    return found[np.append(True, found[1:] != found[:-1])]
 
 
 def prefix_length(n: int, percent: int) -> int:
@@ -77,7 +79,9 @@ def common_shingles(docs: DataFrame, size: int) -> np.ndarray:
         for batch in batches:
             sets = [shingles(t, size) for t in batch["text"].to_pylist()]
             first = [s[:len(s) // 3 + 1] for s in sets]  # only these can become keys
-            values, counts = np.unique(np.concatenate(first), return_counts=True)
+            found = np.sort(np.concatenate(first))
+            starts = np.flatnonzero(np.append(True, found[1:] != found[:-1])[:len(found)])
+            values, counts = found[starts], np.diff(np.append(starts, len(found)))
             often = counts >= SEEN
             yield pa.RecordBatch.from_arrays(
                 [pa.array(values[often].view(np.int64)), pa.array(counts[often], pa.int64()),
@@ -108,8 +112,9 @@ def signatures(docs: DataFrame, size: int, percent: int) -> DataFrame:
                 if len(last):
                     late = last[np.minimum(np.searchsorted(last, found), len(last) - 1)] == found
                 keys = found[np.argsort(late, kind="stable")[:length]]
-                point = np.bincount((found & np.uint64(GROUPS - 1)).astype(np.int64),
-                                    minlength=GROUPS).astype(np.uint32)
+                point = np.minimum(FULL, np.bincount(
+                    (found & np.uint64(GROUPS - 1)).astype(np.int64), minlength=GROUPS)
+                                   ).astype(np.uint16)
                 rows.append((n, hashlib.blake2b(found.tobytes(), digest_size=16).digest(),
                              keys.view(np.int64), point.tobytes()))
             n, digest, keys, point = zip(*rows, strict=True) if rows else ([], [], [], [])
@@ -177,7 +182,7 @@ class PointTree:
             b = np.arange(back, n)
             keep = self._possible(0, b - back, b)
             b = b[keep]
-            bound = np.minimum(points[b], points[b - back]).sum(1) / (sizes[b] + sizes[b - back])
+            bound = np.minimum(points[b], points[b - back]).sum(1, dtype=np.int64) / (sizes[b] + sizes[b - back])
             better = bound > best[b]
             best[b[better]], partner[b[better]] = bound[better], b[better] - back
         there = np.flatnonzero(partner >= 0)
@@ -191,7 +196,9 @@ def search_trees(entries: DataFrame, percent: int, complete: bool) -> DataFrame:
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in _by_key(batches):
             nodes, sizes, labels = (rows[c].to_numpy() for c in ("node", "n", "label"))
-            points = np.frombuffer(b"".join(rows["point"].to_pylist()), np.uint32)
+            points = np.frombuffer(b"".join(rows["point"].to_pylist()), np.uint16)
+            if (points == FULL).any():
+                points = np.where(points == FULL, 2 ** 40, points.astype(np.int64))
             tree = PointTree(points.reshape(len(nodes), GROUPS), sizes, labels, percent)
             for a, b in tree.pairs() if complete else [tree.partners()]:
                 if len(a):

@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tarmac.llm.texts import LOWER
+from tarmac.llm.texts import lower_ascii
 from tarmac.session import reliable
 from tarmac.sources.tables import read_table
 
@@ -36,7 +36,7 @@ SEGMENT = ("segment string, doc_ids array<long>, firsts array<int>, lengths arra
 
 def words(text: str | None) -> list[str]:
     """Runs of digits, lower-case letters and characters beyond ASCII; null has none."""
-    return WORD.findall((text or "").translate(LOWER))
+    return WORD.findall(lower_ascii(text).decode())
 
 
 @dataclass

@@ -19,6 +19,7 @@ import os
 import re
 from collections import Counter
 from collections.abc import Iterator
+from string import ascii_lowercase, ascii_uppercase
 
 import ahocorasick
 import numpy as np
@@ -27,7 +28,7 @@ import sentencepiece
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tarmac.llm.texts import LOWER, spaced_words
+from tarmac.llm.texts import spaced_words
 from tarmac.session import reliable
 from tarmac.sources.tables import read_table
 
@@ -231,8 +232,7 @@ def _log_sum(paths: list[float]) -> float:
 def word_counts(docs: DataFrame) -> DataFrame:
     """Every distinct word of ``docs`` with its count in the documents to learn from (0: only
     held-out documents have it)."""
-    capitals, small = ("".join(map(chr, codes)) for codes in (LOWER.keys(), LOWER.values()))
-    words = F.split(F.translate("text", capitals, small), r"[\x20\x09-\x0D]+")
+    words = F.split(F.translate("text", ascii_uppercase, ascii_lowercase), r"[\x20\x09-\x0D]+")
     learnt = F.when(held_out(F.col("doc_id")), 0).otherwise(1).cast("long")
     return (docs.select(learnt.alias("learnt"), F.explode(words).alias("word"))
             .where("word != ''").groupBy("word").agg(F.sum("learnt").alias("count")))

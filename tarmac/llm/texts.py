@@ -2,14 +2,6 @@
 
 from __future__ import annotations
 
-import re
-
-# ASCII letters only: other letters keep their case.
-LOWER = str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
-WHITE_SPACE = " \t\n\x0b\x0c\r"
-SPACED_WORDS = re.compile(r"[^\x20\x09-\x0D]+")
-
-
 def code_point_bytes() -> dict[int, int]:
     """The printable character that byte-level vocabularies write for each byte: printable
     Latin-1 characters stand for themselves, the other bytes follow from code point 256 on."""
@@ -18,12 +10,12 @@ def code_point_bytes() -> dict[int, int]:
     return {b: b for b in printable} | {b: 256 + i for i, b in enumerate(others)}
 
 
-def spaced_words(text: str | None) -> list[str]:
-    """Words between ASCII white space, with the letters A-Z in lower case."""
-    text = (text or "").translate(LOWER)
-    return text.split() if text.isascii() and not _SEPARATORS.search(text) \
-        else SPACED_WORDS.findall(text)
+def lower_ascii(text: str | None) -> bytes:
+    """The text in UTF-8 with the letters A-Z, and no others, in lower case. Null is empty."""
+    return (text or "").encode().lower()
 
 
-# str.split() also splits at these, which are not white space here.
-_SEPARATORS = re.compile(r"[\x1c-\x1f]")
+def spaced_words(text: str | None) -> list[str]:
+    """Words between ASCII white space, with the letters A-Z in lower case."""
+    words = lower_ascii(text).split()
+    return b"\n".join(words).decode().split("\n") if words else []
