@@ -14,8 +14,10 @@ def iso_weekday(date_col: Column) -> Column:
 
 
 def flight_date(year: Column, month: Column, day: Column) -> Column:
-    """The calendar date of YEAR, MONTH, DAY, or NULL when they do not form a date."""
-    return F.try_make_timestamp_ntz(year, month, day, F.lit(0), F.lit(0), F.lit(0)).cast("date")
+    """The calendar date of YEAR, MONTH, DAY, or NULL when they do not form a date.
+    Years run from 1 to 9999."""
+    date = F.try_make_timestamp_ntz(year, month, day, F.lit(0), F.lit(0), F.lit(0)).cast("date")
+    return F.when(year.between(1, 9999), date)
 
 
 def utc_midnight(date_col: Column) -> Column:

@@ -26,6 +26,7 @@ from tarmac.schemas import FLIGHT_COLUMNS
 from tarmac.session import run_dir, run_table_name
 from tarmac.sinks.tables import publish_table, session_conf
 from tarmac.sources import tables
+from tarmac.sources.conformance import file_schema_problems
 
 
 class SchemaMismatch(ValueError):
@@ -65,19 +66,26 @@ def conform_flights(flights: DataFrame) -> DataFrame:
 def check_delivered_files(flights: DataFrame) -> None:
     """Raise when any file behind ``flights`` lacks a declared column (Spark would read the
     column as NULL for that file instead of failing)."""
-    from pyspark.sql import functions as F
-
-    from tarmac.sources.conformance import file_schema_problems
-
     problems = file_schema_problems(flights.sparkSession, flights.inputFiles(), FLIGHT_COLUMNS)
-    missing = problems.where(F.col("problem") == "missing").limit(20).collect()
+    lacking = problems.where(F.col("problem") == "missing").persist()
+    missing, total = lacking.limit(20).collect(), lacking.count()
+    lacking.unpersist()
     if missing:
-        raise SchemaMismatch("delivered files lack declared columns: "
+        raise SchemaMismatch(f"delivered files lack {total} declared columns, such as "
                              + ", ".join(f"{r['file']}: {r['column_name']}" for r in missing))
 
 
 def flights_conform_check(spark: SparkSession, flights: DataFrame) -> DataFrame:
-    return conform_report(spark, flights.schema, FLIGHT_COLUMNS)
+    """The stored schema beside the declared one. A column that any delivered file lacks or
+    stores in another type is reported so, whatever the other files have."""
+    report = conform_report(spark, flights.schema, FLIGHT_COLUMNS)
+    worst = file_schema_problems(spark, flights.inputFiles(), FLIGHT_COLUMNS).groupBy(
+        "column_name").agg(F.max("problem").alias("_problem"))
+    return report.join(F.broadcast(worst), "column_name", "left").select(
+        "column_name", "declared_type",
+        F.when(F.coalesce("_problem", F.lit("")) != "missing", F.col("found_type"))
+        .alias("found_type"), F.coalesce(F.when(F.col("status") == "ok", F.col("_problem")),
+                                         "status").alias("status"))
 
 
 def flight_duplicate_rows(flights: DataFrame) -> DataFrame:
@@ -105,7 +113,8 @@ def quarantine_flights(flights: DataFrame, path: str) -> tuple[DataFrame, DataFr
     # Two outcome folders: each task keeps both files open instead of sorting its rows first.
     with session_conf(flights.sparkSession, "spark.sql.maxConcurrentOutputFileWriters", "2"):
         tagged.write.mode("overwrite").partitionBy("outcome").parquet(path)
-    written = flights.sparkSession.read.parquet(path)
+    # Without rows no file is written from which the schema could be read.
+    written = flights.sparkSession.read.schema(tagged.schema).parquet(path)
     clean = written.where(F.col("outcome") == "clean").drop("violations", "outcome")
     quarantine = written.where(F.col("outcome") == "quarantine").drop("outcome")
     return clean, quarantine

@@ -15,6 +15,12 @@ from pyspark.sql import DataFrame, SparkSession
 PROBLEMS_SCHEMA = "file string, column_name string, declared_type string, found_type string, problem string"
 
 
+def arrow_uri(path: str) -> str:
+    """``path`` as the Arrow file systems name it: they know s3, not Hadoop's s3a and s3n."""
+    scheme, colon, rest = path.partition(":")
+    return f"s3:{rest}" if colon and scheme in ("s3a", "s3n") else path
+
+
 def _footer_checker(declared: list[tuple[str, str]]):
     """The per-task check; self-contained so executors need only pyarrow and pandas."""
 
@@ -62,5 +68,5 @@ def file_schema_problems(spark: SparkSession, files: Sequence[str],
     file lacks ('missing') or stores in another type ('different')."""
     files = list(files)
     tasks = max(1, -(-len(files) // files_per_task))
-    paths = spark.createDataFrame([(f,) for f in files], "file string").repartition(tasks)
+    paths = spark.createDataFrame([(arrow_uri(f),) for f in files], "file string").repartition(tasks)
     return paths.mapInPandas(_footer_checker(list(declared)), PROBLEMS_SCHEMA)

@@ -13,6 +13,13 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
+def table_files(data_dir: str, name: str) -> str:
+    """A glob that matches exactly the table's own path. A stream over it reads a single file and
+    a folder of part files alike."""
+    path = table_path(data_dir, name)
+    return f"{path[:-1]}[{path[-1]}]"
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read one Parquet table with its stored schema."""
     return spark.read.parquet(table_path(data_dir, name))

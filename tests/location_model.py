@@ -49,7 +49,7 @@ def page_info(r):
     pages = None
     if ok and isinstance(doc, dict) and isinstance(doc.get("info"), dict):
         p = doc["info"].get("pages")
-        pages = p if _is_int(p) else None
+        pages = p if _is_int(p) and -2 ** 31 <= p < 2 ** 31 else None
     good = r["status"] == 200 and results is not None
     return doc, results, pages, good
 
@@ -130,7 +130,7 @@ def page_plan(rows):
 
 
 def accepted_runs(rows, k=3):
-    winners = defaultdict(list)
+    winners = {run: [] for run, check in run_checks(rows).items() if check[5]}
     for row in top_locations(rows, k):
         winners[(row[0], row[1])].append(row)
     return {run: ws for run, ws in winners.items()
