@@ -32,7 +32,7 @@ NEVER = float("inf")
 WORDS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\s\p{L}\p{N}]+")
 SPACE = regex.compile(r"\s+")
 INFORMATION_SEPARATORS = regex.compile(r"[\x1c-\x1f]")  # white space for str.split() alone
-CACHED = 450_000
+CACHED = 250_000
 
 
 class WordEndBpe:
@@ -59,7 +59,7 @@ class WordEndBpe:
         self.endings.make_automaton()
         self.letters = code_point_bytes()
         self.split_special = regex.compile("(" + "|".join(map(regex.escape, self.special)) + ")")
-        self.compatible = lru_cache(maxsize=1_000_000)(self._compatible)
+        self.compatible = lru_cache(maxsize=CACHED)(self._compatible)
         self.words = lru_cache(maxsize=CACHED)(self._encode_bytes)
         self.chunks: dict[str, bytes] = {}
 
@@ -182,7 +182,10 @@ def decode(ids: Column, file) -> Column:
     @F.arrow_udf("string")
     def text(lists: pa.Array) -> pa.Array:
         tokenizer = _tokenizer(file.value)
-        return pa.array([tokenizer.decode(x or []) for x in lists.to_pylist()], pa.string())
+        # One row at a time: Python's integers take many times the room of the array's.
+        rows = (row.values for row in lists)
+        return pa.array(["" if ids is None else tokenizer.decode(
+            ids.to_numpy(zero_copy_only=False).tolist()) for ids in rows], pa.string())
 
     return text(ids)
 
