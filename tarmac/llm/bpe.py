@@ -13,7 +13,7 @@ import json
 import os
 import unicodedata
 from array import array
-from functools import lru_cache
+from functools import cached_property, lru_cache
 
 import ahocorasick
 import numpy as np
@@ -50,19 +50,26 @@ class WordEndBpe:
             self.rank[pair] = rank
             self.parts.setdefault(whole, pair)
             self.made_at.setdefault(whole, rank)
-        self.endings = ahocorasick.Automaton()
-        for token, i in vocabulary.items():
-            if self._reachable(i):
-                ended = token.endswith(WORD_END)
-                text = token[:-len(WORD_END)] + END_MARK if ended else token
-                self.endings.add_word(text, (i, len(text)))
-        self.endings.make_automaton()
+        self.vocabulary = vocabulary
         self.letters = code_point_bytes()
         self.split_special = regex.compile("(" + "|".join(map(regex.escape, self.special)) + ")")
+        self.edge = lru_cache(maxsize=CACHED)(self._edge)
         self.compatible = lru_cache(maxsize=CACHED)(self._compatible)
         self.words = lru_cache(maxsize=CACHED)(self._encode_bytes)
         self.chunks: dict[str, bytes] = {}
 
+    @cached_property
+    def endings(self) -> ahocorasick.Automaton:
+        """Finds the vocabulary entries that end at each position. Only encoding needs it."""
+        found = ahocorasick.Automaton()
+        for token, i in self.vocabulary.items():
+            if self._reachable(i):
+                ended = token.endswith(WORD_END)
+                text = token[:-len(WORD_END)] + END_MARK if ended else token
+                found.add_word(text, (i, len(text)))
+        found.make_automaton()
+        return found
+
     def _edge(self, token: int, side: int) -> list[tuple[int, float]]:
         """The pieces that stand at one edge of ``token`` while it is being merged, each with
         the rank of the merge that takes it up."""
@@ -76,10 +83,14 @@ class WordEndBpe:
     def _crossed(self, left: int, right: int, before: float) -> bool:
         """Whether a merge of lower rank than ``before`` joins pieces across the border. Of equal
         pairs the leftmost is merged first, so a piece on the right is still free then."""
-        return any(
-            self.rank.get((x, y), NEVER) < min(x_until, before)
-            and self.rank[x, y] <= y_until
-            for x, x_until in self._edge(left, 1) for y, y_until in self._edge(right, 0))
+        rank, rights = self.rank, self.edge(right, 0)
+        for x, x_until in self.edge(left, 1):
+            until = min(x_until, before)
+            for y, y_until in rights:
+                joined = rank.get((x, y), NEVER)
+                if joined < until and joined <= y_until:
+                    return True
+        return False
 
     def _compatible(self, left: int, right: int) -> bool:
         return not self._crossed(left, right, NEVER)
@@ -95,27 +106,29 @@ class WordEndBpe:
     def encode_word(self, word: str) -> list[int]:
         """Ids of one word, given as one character per byte."""
         n, compatible = len(word), self.compatible
-        last: list[tuple[int, int] | None] = [None] * (n + 1)
+        last, starts = [None] * (n + 2), [0] * (n + 2)
         for end, (token, length) in self.endings.iter(word + END_MARK):
             stop = end + 1
-            if stop >= n:
-                if stop == n:
-                    continue  # the last character exists only together with the word's end
-                stop = n
-            if last[stop]:
+            # The last character exists only together with the word's end.
+            if stop == n or last[stop] is not None:
                 continue
-            start = end + 1 - length
-            if start == 0 or (last[start] and compatible(last[start][0], token)):
-                last[stop] = (token, start)
-        ids, at = [], len(word)
+            start = stop - length
+            if start == 0 or (last[start] is not None and compatible(last[start], token)):
+                last[stop], starts[stop] = token, start
+        ids, at = [], n + 1
         while at:
-            token, at = last[at]
-            ids.append(token)
+            ids.append(last[at])
+            at = starts[at]
         return ids[::-1]
 
     def _encode_chunk(self, chunk: str) -> bytes:
         """Ids of a text without white space, as 32-bit integers."""
-        text = unicodedata.normalize("NFC", chunk).replace("Σ", "σ").lower()
+        if chunk.isascii():
+            text = chunk.lower()
+            if text.isalpha():
+                return self.words(text)
+        else:
+            text = unicodedata.normalize("NFC", chunk).replace("Σ", "σ").lower()
         return b"".join([self.words(word) for word in WORDS.findall(text)])
 
     def _encode_bytes(self, word: str) -> bytes:
