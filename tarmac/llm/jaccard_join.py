@@ -128,14 +128,19 @@ def signatures(docs: DataFrame, size: int, percent: int) -> DataFrame:
 
 
 class PointTree:
-    """A packed tree over points with set sizes and components."""
+    """A packed tree over points with set sizes and components. Entries come sorted by key, and
+    only those of one key are compared: as most keys have few entries, they share a tree."""
 
-    def __init__(self, points: np.ndarray, sizes: np.ndarray, labels: np.ndarray, percent: int):
+    def __init__(self, keys: np.ndarray, points: np.ndarray, sizes: np.ndarray,
+                 labels: np.ndarray, percent: int):
         self.percent = percent
+        self.keys = [(keys, keys)]  # the first and the last key of each node
         self.levels = [(points, sizes, sizes, labels, labels)]
         while len(self.levels[-1][0]) > 1:
             top, least, most, low, high = self.levels[-1]
             cuts = np.arange(0, len(top), FAN_OUT)
+            first, last = self.keys[-1]
+            self.keys.append((first[cuts], last[np.minimum(cuts + FAN_OUT, len(top)) - 1]))
             self.levels.append((
                 np.maximum.reduceat(top, cuts), np.minimum.reduceat(least, cuts),
                 np.maximum.reduceat(most, cuts), np.minimum.reduceat(low, cuts),
@@ -153,7 +158,8 @@ class PointTree:
         return keep[enough]
 
     def pairs(self) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """All pairs of entries of different components that the bound can't rule out."""
+        """All pairs of entries of one key and different components that the bound can't rule
+        out."""
         waiting = [(len(self.levels) - 1, np.zeros(1, np.int64), np.zeros(1, np.int64))]
         step = np.arange(FAN_OUT)
         while waiting:
@@ -165,24 +171,28 @@ class PointTree:
                 if level == 0:
                     yield x[x < y], y[x < y]
                 elif len(x):
-                    below = len(self.levels[level - 1][0])
+                    first, last = self.keys[level - 1]
+                    below = len(first)
                     x = np.repeat(x * FAN_OUT, FAN_OUT ** 2) + np.tile(
                         np.repeat(step, FAN_OUT), len(x))
                     y = np.repeat(y * FAN_OUT, FAN_OUT ** 2) + np.tile(
                         np.tile(step, FAN_OUT), len(y))
                     inside = (x <= y) & (x < below) & (y < below)
-                    waiting.append((level - 1, x[inside], y[inside]))
+                    x, y = x[inside], y[inside]
+                    near = first[y] <= last[x]
+                    waiting.append((level - 1, x[near], y[near]))
 
     def partners(self) -> tuple[np.ndarray, np.ndarray]:
         """For each entry the one of the FAN_OUT entries before it with the greatest bound."""
-        points, sizes = self.levels[0][:2]
+        keys, (points, sizes) = self.keys[0][0], self.levels[0][:2]
         n = len(points)
         best, partner = np.zeros(n), np.full(n, -1)
         for back in range(1, min(FAN_OUT, n - 1) + 1):
-            b = np.arange(back, n)
+            b = back + np.flatnonzero(keys[back:] == keys[:-back])
             keep = self._possible(0, b - back, b)
             b = b[keep]
-            bound = np.minimum(points[b], points[b - back]).sum(1, dtype=np.int64) / (sizes[b] + sizes[b - back])
+            shared = np.minimum(points[b], points[b - back]).sum(1, dtype=np.int64)
+            bound = shared / (sizes[b] + sizes[b - back])
             better = bound > best[b]
             best[b[better]], partner[b[better]] = bound[better], b[better] - back
         there = np.flatnonzero(partner >= 0)
@@ -194,12 +204,13 @@ def search_trees(entries: DataFrame, percent: int, complete: bool) -> DataFrame:
     ``complete``: all pairs that the bound allows, not only the best partners."""
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows in _by_key(batches):
-            nodes, sizes, labels = (rows[c].to_numpy() for c in ("node", "n", "label"))
+        for rows in _whole_keys(batches):
+            keys, nodes, sizes, labels = (
+                rows[c].to_numpy() for c in ("key", "node", "n", "label"))
             points = np.frombuffer(b"".join(rows["point"].to_pylist()), np.uint16)
             if (points == FULL).any():
                 points = np.where(points == FULL, 2 ** 40, points.astype(np.int64))
-            tree = PointTree(points.reshape(len(nodes), GROUPS), sizes, labels, percent)
+            tree = PointTree(keys, points.reshape(len(nodes), GROUPS), sizes, labels, percent)
             for a, b in tree.pairs() if complete else [tree.partners()]:
                 if len(a):
                     yield pa.RecordBatch.from_arrays(
@@ -212,17 +223,18 @@ def search_trees(entries: DataFrame, percent: int, complete: bool) -> DataFrame:
             .mapInArrow(search, "a long, b long").distinct())
 
 
-def _by_key(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
-    """The rows of each key; they come sorted by key."""
+def _whole_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """The rows, which come sorted by key, in tables that hold all rows of each of their keys."""
     waiting: list[pa.RecordBatch] = []
     for batch in batches:
+        if not len(batch):
+            continue
         keys = batch["key"].to_numpy()
-        cuts = [0, *(np.flatnonzero(keys[1:] != keys[:-1]) + 1).tolist(), len(keys)]
-        for start, end in zip(cuts, cuts[1:], strict=False):
-            if waiting and waiting[0]["key"][0].as_py() != keys[start]:
-                yield pa.Table.from_batches(waiting)
-                waiting = []
-            waiting.append(batch.slice(start, end - start))
+        cut = int(np.searchsorted(keys, keys[-1]))  # where the last key begins, which may go on
+        if cut or waiting and waiting[0]["key"][0].as_py() != keys[0]:
+            yield pa.Table.from_batches([*waiting, batch.slice(0, cut)])
+            waiting = []
+        waiting.append(batch.slice(cut))
     if waiting:
         yield pa.Table.from_batches(waiting)
 

@@ -7,6 +7,8 @@ import math
 import random
 
 import numpy as np
+import pyarrow as pa
+import pytest
 
 from tarmac.llm import chunk_dedup, jaccard_join, phrase_index, revisits, vector_search
 
@@ -54,18 +56,30 @@ def test_similar_documents_equal_all_pairs(docs_of):
     assert len(set(found.values())) > 30
 
 
-def test_tree_keeps_every_possible_pair():
+@pytest.mark.parametrize("to_a_key", [90, 45, 7, 2, 1])
+def test_tree_keeps_every_possible_pair(to_a_key):
     draw = np.random.default_rng(1)
     points = draw.integers(0, 4, (90, jaccard_join.GROUPS)).astype(np.uint16)
-    points[45:] = np.maximum(points[:45], draw.integers(0, 2, points[:45].shape))
-    sizes, labels = points.sum(1).astype(np.int64), np.arange(90) // 2
-    tree = jaccard_join.PointTree(points, sizes, labels, 70)
+    points[1::2] = np.maximum(points[::2], draw.integers(0, 2, points[::2].shape))
+    sizes, labels = points.sum(1).astype(np.int64), (np.arange(90) + 1) // 2
+    keys = np.arange(90) // to_a_key - 3
+    tree = jaccard_join.PointTree(keys, points, sizes, labels, 70)
     got = {(a, b) for x, y in tree.pairs() for a, b in zip(x.tolist(), y.tolist(), strict=True)}
     bound = lambda a, b: np.minimum(points[a], points[b]).sum() * 170 >= 70 * (sizes[a] + sizes[b])
-    assert got == {(a, b) for a in range(90) for b in range(a + 1, 90) if labels[a] != labels[b]
+    assert got == {(a, b) for a in range(90) for b in range(a + 1, 90)
+                   if keys[a] == keys[b] and labels[a] != labels[b]
                    and 100 * min(sizes[a], sizes[b]) >= 70 * max(sizes[a], sizes[b]) and bound(a, b)}
 
 
+def test_batches_are_cut_between_keys():
+    for keys, size in [([1, 1, 2, 3, 3, 3, 3, 3, 4], 2), ([5] * 7, 3), ([1, 2, 3], 1), ([], 1)]:
+        rows = pa.table({"key": pa.array(keys, pa.int64())})
+        found = [t["key"].to_pylist() for t in jaccard_join._whole_keys(
+            iter(rows.to_batches(max_chunksize=size)))]
+        assert sum(found, []) == keys
+        assert sum(len(set(part)) for part in found) == len(set(keys))
+
+
 def test_one_similar_document_stays(docs_of):
     text = " ".join(made_up_words(50, 1))
     docs = docs_of({1: text, 2: text + " more", 3: "other words here", 4: None}, repeat=True)
