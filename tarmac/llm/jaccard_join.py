@@ -15,6 +15,10 @@ unless the documents consist of such passages.
 A group of near copies would give every pair of its members. A first search therefore gives each
 set only its best partner among the entries before it; the links found so far make components, and
 the second search, which is complete, leaves out pairs inside one component.
+
+A key that many sets share is split into blocks, so that no task holds all its sets: the first search
+splits it in two ways, which connects the blocks, and the second gives each pair of blocks that may
+hold sets of different components a tree of its own.
 """
 
 from __future__ import annotations
@@ -25,7 +29,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tarmac.llm.components import components
@@ -39,6 +43,8 @@ FAN_OUT = 16
 COMMON_SHARE = 2000  # shingles in over one in so many documents come last in the order
 SEEN = 3  # a task reports shingles that at least so many of its documents share
 FIRST_KEYS = 3  # keys of a set that take part in the first search
+BLOCK = 1024  # a key with more entries is split into blocks of about so many
+LARGEST_BLOCK = 32_768  # blocks grow up to this size before there are more than 64 of them
 FACTORS = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -199,6 +205,47 @@ class PointTree:
         return partner[there], there
 
 
+def _blocks(count: Column) -> Column:
+    """Into how many blocks ``count`` of a key's ``entries`` are split."""
+    size = F.greatest(F.lit(BLOCK), F.least(F.lit(LARGEST_BLOCK), F.col("entries") / 64))
+    return F.ceil(count / size)
+
+
+def split_twice(entries: DataFrame) -> DataFrame:
+    """``entries`` (key, node, n, label, entries) with each large key replaced by the keys of its
+    blocks, in two independent splits. Any block of one split shares sets with those of the other,
+    so links inside blocks can connect the whole key."""
+    n = F.pow(F.lit(2), F.ceil(F.log2(_blocks(F.col("entries")))))  # alike for keys of like size
+    split = lambda i: F.xxhash64("key", F.lit(i), F.pmod(F.xxhash64("node", F.lit(i)), n))
+    keys = F.when(F.col("entries") <= BLOCK, F.array("key")).otherwise(F.array(split(0), split(1)))
+    return entries.select(F.explode(keys).alias("key"), "node", "n", "label")
+
+
+def pair_blocks(entries: DataFrame) -> DataFrame:
+    """``entries`` (key, node, n, label, and of the key: entries, labels, main, most) with each
+    large key replaced by keys for pairs of its blocks. Any two entries of a key with different
+    labels meet under one of them.
+
+    The ``most`` entries of the ``main`` label need no comparison among themselves. Their blocks
+    are paired with those of the other entries, which are also paired with one another."""
+    main = F.col("label") == F.col("main")
+    rows, columns = _blocks(F.col("most")), _blocks(F.col("entries") - F.col("most"))
+    block = lambda n: F.pmod(F.xxhash64("node"), n)
+    up_to = lambda n: F.sequence(F.lit(0).cast("long"), n - 1)
+    cell = lambda i, j, label: F.struct(
+        F.xxhash64("key", i, j).alias("key"), label.cast("long").alias("label"))
+    across = F.when(main, F.transform(up_to(columns), lambda j: cell(block(rows), j, F.lit(1)))
+                    ).otherwise(F.transform(
+                        up_to(rows), lambda i: cell(i, block(columns), F.lit(0))))
+    partners = F.filter(up_to(columns), lambda j: (columns == 1) | (j != block(columns)))
+    others = F.when(~main & (F.col("labels") > 2), F.transform(partners, lambda j: cell(
+        -1 - F.least(j, block(columns)), F.greatest(j, block(columns)), F.col("label")))
+                    ).otherwise(F.array().cast("array<struct<key:long,label:long>>"))
+    cells = F.when(F.col("entries") <= BLOCK, F.array(F.struct("key", "label"))).otherwise(
+        F.concat(across, others))
+    return entries.select("node", "n", F.inline(cells))
+
+
 def search_trees(entries: DataFrame, percent: int, complete: bool) -> DataFrame:
     """Distinct candidate pairs (a, b) from the trees of ``entries`` (key, node, n, label, point).
     ``complete``: all pairs that the bound allows, not only the best partners."""
@@ -271,27 +318,32 @@ def similar_documents(docs: DataFrame, size: int = 5, percent: int = 80) -> Data
         F.min_by(F.struct("n", "keys", "point"), "doc_id").alias("set"),
         F.min("doc_id").alias("node")).select("digest", "node", "set.*")
     sets = reliable(sets, "distinct_sets")
-    by_size = Window.partitionBy("key").orderBy("n")
-    fits = lambda small, large: F.coalesce(100 * small >= percent * large, F.lit(False))
-    keyed = reliable(
-        sets.select(F.explode("keys").alias("key"), "node", "n")
-        .withColumns({"less": F.lag("n").over(by_size), "more": F.lead("n").over(by_size)})
-        .where(fits(F.col("less"), F.col("n")) | fits(F.col("n"), F.col("more")))
-        .select("key", "node", "n"), "shared_keys")
+    entries = sets.select(F.explode("keys").alias("key"), "node", "n")
+    shared = reliable(
+        entries.groupBy("key").agg(
+            F.count("*").alias("entries"), F.min("n").alias("least"), F.max("n").alias("greatest"))
+        .where((F.col("entries") > 2) | (F.col("entries") == 2)
+               & (100 * F.col("least") >= percent * F.col("greatest")))
+        .select("key", "entries"), "key_sizes")
+    keyed = reliable(entries.join(shared, "key"), "shared_keys")
     points = sets.select("node", "point")
 
     first_keys = keyed.groupBy("node").agg(F.slice(
-        F.array_sort(F.collect_list(F.struct("key", "n"))), 1, FIRST_KEYS).alias("first"))
+        F.array_sort(F.collect_list(F.struct("key", "n", "entries"))), 1, FIRST_KEYS).alias("first"))
     first = first_keys.select("node", F.inline("first")).withColumn("label", F.col("node"))
-    links = reliable(verify(reliable(search_trees(first.join(points, "node"), percent, False),
-                                     "first_pairs"), docs, size, percent), "first_links")
+    links = reliable(verify(reliable(search_trees(
+        split_twice(first).join(points, "node"), percent, False), "first_pairs"),
+                            docs, size, percent), "first_links")
     known = components(links)
 
     labelled = keyed.join(known, "node", "left").select(
         "key", "node", "n", F.coalesce("component", "node").alias("label"))
-    mixed = labelled.groupBy("key").agg(F.min("label").alias("low"), F.max("label").alias("high")
-                                        ).where("low != high").select("key")
-    rest = labelled.join(mixed, "key", "left_semi").join(points, "node")
+    mixed = reliable(
+        labelled.groupBy("key", "label").agg(F.count("*").alias("n")).groupBy("key").agg(
+            F.sum("n").alias("entries"), F.count("*").alias("labels"),
+            F.max_by("label", "n").alias("main"), F.max("n").alias("most"))
+        .where("labels > 1"), "mixed_keys")
+    rest = pair_blocks(labelled.join(mixed, "key")).join(points, "node")
     more = verify(reliable(search_trees(rest, percent, True), "other_pairs"), docs, size, percent)
     final = components(links.union(more))
     grouped = sets.join(final, "node" , "left").select(

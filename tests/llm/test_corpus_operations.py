@@ -56,6 +56,43 @@ def test_similar_documents_equal_all_pairs(docs_of):
     assert len(set(found.values())) > 30
 
 
+def test_split_keys_lose_no_link(docs_of, monkeypatch):
+    monkeypatch.setattr(jaccard_join, "BLOCK", 4)
+    texts = near_copies()
+    found = {r.doc_id: r.component_id for r in
+             jaccard_join.similar_documents(docs_of(texts), 4, 85).collect()}
+    assert found == brute_groups(texts, 4, 85)
+
+
+def test_no_task_holds_a_whole_group_of_near_copies(docs_of, monkeypatch):
+    words, largest, search = made_up_words(60, 5), [], jaccard_join.search_trees
+
+    def measured(entries, *options):
+        largest.append(entries.groupBy("key").count().agg({"count": "max"}).first()[0] or 0)
+        return search(entries, *options)
+
+    monkeypatch.setattr(jaccard_join, "search_trees", measured)
+    texts = {i: " ".join([*words, f"copy{i}"]) for i in range(6000)}
+    texts[6000] = " ".join(words[:30] + made_up_words(30, 6))
+    found = jaccard_join.similar_documents(docs_of(texts), 4, 85)
+    assert found.where("component_id = 0").count() == 6000
+    assert max(largest) < 3000
+
+
+def test_pairs_of_blocks_hold_every_pair_of_labels(spark, monkeypatch):
+    monkeypatch.setattr(jaccard_join, "BLOCK", 5)
+    labels = [0] * 30 + [1] * 12 + list(range(2, 20))
+    rows = [(7, i, 9, label, len(labels), 20, 0, 30) for i, label in enumerate(labels)]
+    entries = spark.createDataFrame(rows, "key long, node long, n long, label long, entries long,"
+                                          " labels long, main long, most long")
+    cells = {}
+    for r in jaccard_join.pair_blocks(entries).collect():
+        cells.setdefault(r.key, []).append((r.node, r.label))
+    met = {(a, b) for cell in cells.values() for a, x in cell for b, y in cell if a < b and x != y}
+    assert met == {(a, b) for a in range(60) for b in range(a + 1, 60) if labels[a] != labels[b]}
+    assert max(map(len, cells.values())) < 30
+
+
 @pytest.mark.parametrize("to_a_key", [90, 45, 7, 2, 1])
 def test_tree_keeps_every_possible_pair(to_a_key):
     draw = np.random.default_rng(1)
