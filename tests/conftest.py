@@ -1,23 +1,16 @@
-"""Shared fixtures: one local Spark session, the test tables and a DuckDB connection."""
+"""Shared fixtures: one local Spark session and the test tables."""
 
 from __future__ import annotations
 
 import os
 import tempfile
 
-import duckdb
 import pytest
 from pyspark.sql import SparkSession
 
+from helpers import data_root
 from tarmac.session import build_session
 
-TABLES = ["flights", "airlines", "airports", "location_responses", "articles"]
-
-
-def data_root() -> str:
-    return os.environ["TEST_DATA_DIR"]
-
-
 @pytest.fixture(scope="session")
 def spark() -> SparkSession:
     session = build_session("tarmac-tests", master="local[4]", conf={
@@ -42,13 +35,6 @@ def odd() -> str:
     return os.path.join(data_root(), "odd")
 
 
-def duck(folder: str) -> duckdb.DuckDBPyConnection:
-    con = duckdb.connect()
-    for name in TABLES:
-        con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{folder}/{name}.parquet')")
-    return con
-
-
 @pytest.fixture
 def scratch() -> str:
     return tempfile.mkdtemp(prefix="tarmac-test-")

@@ -1,9 +1,25 @@
-"""Comparison helpers for result sets."""
+"""Test tables, a DuckDB connection over them and comparisons of result sets."""
 
 from __future__ import annotations
 
 import datetime as dt
 import math
+import os
+
+import duckdb
+
+TABLES = ["flights", "airlines", "airports", "location_responses", "articles"]
+
+
+def data_root() -> str:
+    return os.environ["TEST_DATA_DIR"]
+
+
+def duck(folder: str) -> duckdb.DuckDBPyConnection:
+    con = duckdb.connect()
+    for name in TABLES:
+        con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{folder}/{name}.parquet')")
+    return con
 
 
 def norm(value):

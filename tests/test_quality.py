@@ -9,8 +9,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import data_root
-from helpers import same_multiset
+from helpers import data_root, same_multiset
 from tarmac.operators.quality import key_violations
 from tarmac.plans import flight_quality, flight_reports
 from tarmac.schemas import FLIGHT_COLUMN_NAMES

@@ -8,8 +8,7 @@ import os
 import pyarrow.parquet as pq
 import pytest
 
-from conftest import data_root
-from helpers import diff, rows_of, same_multiset
+from helpers import data_root, diff, rows_of, same_multiset
 from tarmac.plans import dashboard, flight_quality, flight_reports
 from tarmac.sources import tables
 from tarmac.streaming import flights as fs
