@@ -215,7 +215,8 @@ def split_twice(entries: DataFrame) -> DataFrame:
     """``entries`` (key, node, n, label, entries) with each large key replaced by the keys of its
     blocks, in two independent splits. Any block of one split shares sets with those of the other,
     so links inside blocks can connect the whole key."""
-    n = F.pow(F.lit(2), F.ceil(F.log2(_blocks(F.col("entries")))))  # alike for keys of like size
+    # Alike for keys of like size.
+    n = F.pow(F.lit(2), F.ceil(F.log2(_blocks(F.col("entries"))))).cast("long")
     split = lambda i: F.xxhash64("key", F.lit(i), F.pmod(F.xxhash64("node", F.lit(i)), n))
     keys = F.when(F.col("entries") <= BLOCK, F.array("key")).otherwise(F.array(split(0), split(1)))
     return entries.select(F.explode(keys).alias("key"), "node", "n", "label")
