@@ -9,6 +9,7 @@ length in turn.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
@@ -21,7 +22,8 @@ from tarmac.sources.tables import read_table
 
 BREAKS = r"[.,;:!?\n-\r]"  # a phrase doesn't reach over these
 PAD = "."  # stands where a window reaches over the end of its piece; no word can hold it
-TOGETHER = 32_000_000  # bytes of text whose windows a task counts together
+SLOTS = 16  # parts into which the windows of one first word are split, by their second words
+TOGETHER = 6_000_000  # bytes of text whose windows a task counts together
 COUNT = "decimal(18,0)"  # products of two counts and a million are exact in 38 digits
 
 
@@ -35,60 +37,69 @@ def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _padded_windows(batch: pa.RecordBatch, longest: int) -> pa.RecordBatch:
-    """The distinct windows of some texts (lang, text): lang, first (all words but the last), last
-    and n."""
+    """The distinct windows of some texts (lang, text). Those of one lang and first word w1 that occur
+    n times share a row for each slot of their second words, and ``rests`` lists their other words."""
     ends = f" {PAD}" * (longest - 1) + " "
-    text = pc.replace_substring_regex(
-        pc.ascii_lower(pc.fill_null(batch["text"], "")), BREAKS, ends)
-    split = pc.ascii_split_whitespace(pc.ascii_ltrim_whitespace(
-        pc.binary_join_element_wise(text, ends.rstrip(), "")))
-    words = pc.list_flatten(split).dictionary_encode()
-    codes, spelt = words.indices.to_numpy().astype(np.int64), words.dictionary
-    langs = pc.fill_null(batch["lang"], "und").dictionary_encode()
-    key = np.repeat(langs.indices.to_numpy(), pc.list_value_length(split).to_numpy())
+    text = pc.ascii_lower(pc.fill_null(batch["text"], ""))
+    text = pc.binary_join_element_wise(
+        pc.replace_substring_regex(text, BREAKS, ends), ends.rstrip(), "")
+    text = pc.ascii_split_whitespace(pc.ascii_ltrim_whitespace(text))
+    lengths, words = pc.list_value_length(text).to_numpy(), pc.list_flatten(text).dictionary_encode()
+    codes, spelt = words.indices.to_numpy(), words.dictionary
     starts = np.flatnonzero(codes != pc.index(spelt, PAD).as_py())
-    columns = [codes[starts + i] for i in range(longest)]
-    key, top = key[starts].astype(np.int64), len(langs.dictionary)
-    for column in columns:
+    langs = pc.fill_null(batch["lang"], "und").dictionary_encode()
+    lang = np.repeat(langs.indices.to_numpy().astype(np.int64), lengths)[starts]
+    key, top = lang, len(langs.dictionary)
+    for i in range(longest):
         if top * len(spelt) >= 2 ** 63:
             seen, key = np.unique(key, return_inverse=True)
             top = len(seen)
-        key, top = key * len(spelt) + column, top * len(spelt)
+        key, top = key * len(spelt) + codes[starts + i], top * len(spelt)
     _, at, n = np.unique(key, return_index=True, return_counts=True)
-    rows = np.repeat(np.arange(len(batch)), pc.list_value_length(split).to_numpy())[starts[at]]
-    *first, last = (spelt.take(pa.array(c[at])) for c in columns)
+    # With two words, all windows of a first word stay together.
+    slot = np.array([crc32(w) % SLOTS if longest > 2 else 0
+                     for w in spelt.cast(pa.binary()).to_pylist()], np.int64)[codes[starts[at] + 1]]
+    group = (lang[at] * len(spelt) + codes[starts[at]]) * SLOTS + slot
+    order = np.lexsort((n, group))
+    at, n, group = at[order], n[order], group[order]
+    heads = np.flatnonzero(np.diff(group, prepend=-1) | np.diff(n, prepend=0))
+    rests = pc.binary_join_element_wise(
+        *(spelt.take(pa.array(codes[starts[at] + i])) for i in range(1, longest)), " ")
+    cuts = pa.array(np.append(heads, len(n)), pa.int32())
     return pa.RecordBatch.from_arrays(
-        [pc.fill_null(batch["lang"], "und").take(pa.array(rows)),
-         pc.binary_join_element_wise(*first, " "), last, pa.array(n)],
-        ["lang", "first", "last", "n"])
+        [langs.dictionary.take(pa.array(lang[at[heads]])),
+         spelt.take(pa.array(codes[starts[at[heads]]])), pa.array(slot[order][heads]),
+         pa.array(n[heads]), pc.binary_join(pa.ListArray.from_arrays(cuts, rests), "\t")],
+        ["lang", "w1", "slot", "n", "rests"])
 
 
 def count_windows(docs: DataFrame, longest: int) -> DataFrame:
-    """Windows of ``longest`` words per lang: lang, first (all words but the last), last and n. Each
-    task adds up its own windows; those with the same first words then lie in one partition."""
+    """Windows of ``longest`` words per lang: lang, w1, slot, rest (the other words) and n. Each task
+    adds up its own windows; those with the same two first words then lie in one partition."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in _slices(batches):
             yield _padded_windows(batch, longest)
 
     found = docs.select(F.col("lang").cast("string"), "text").mapInArrow(
-        count, "lang string, first string, last string, n long")
-    return (found.repartition("lang", "first").groupBy("lang", "first", "last")
-            .agg(F.sum("n").alias("n")))
+        count, "lang string, w1 string, slot long, n long, rests string")
+    return (found.repartition("lang", "w1", "slot")
+            .select("lang", "w1", "slot", F.explode(F.split("rests", "\t")).alias("rest"), "n")
+            .groupBy("lang", "w1", "slot", "rest").agg(F.sum("n").alias("n")))
 
 
 def phrase_counts(docs: DataFrame, longest: int, least: int) -> DataFrame:
     """lang, phrase and n of each phrase of up to ``longest`` words that occurs ``least`` times or
     more. The empty phrase has the number of all words of its lang."""
     windows, often = count_windows(docs, longest), F.col("n") >= least
-    whole = windows.where(F.when(often, F.col("last") != PAD)).select(
-        "lang", F.concat_ws(" ", "first", "last").alias("phrase"), "n")
-    # First words that are too rare together count only towards shorter phrases.
-    words = [F.split_part("first", F.lit(" "), F.lit(i + 1)) for i in range(longest - 1)]
-    words[-1] = F.when(often, words[-1]).otherwise(PAD)
+    whole = windows.where(F.when(often, ~F.col("rest").endswith(PAD))).select(
+        "lang", F.concat_ws(" ", "w1", "rest").alias("phrase"), "n")
     names = [f"w{i + 1}" for i in range(longest - 1)]
-    first = (windows.groupBy("lang", "first").agg(F.sum("n").alias("n"))
-             .select("lang", "n", *(w.alias(name) for w, name in zip(words, names, strict=True)))
+    first = windows.select("lang", "slot", "n", "w1", *(
+        F.split_part("rest", F.lit(" "), F.lit(i + 1)).alias(w) for i, w in enumerate(names[1:])))
+    # First words that are too rare together count only towards shorter phrases.
+    first = (first.groupBy("lang", "slot", *names).agg(F.sum("n").alias("n"))
+             .withColumn(names[-1], F.when(often, F.col(names[-1])).otherwise(PAD))
              .groupBy("lang", *names).agg(F.sum("n").alias("n")))
     # The words that the rollup leaves out are null.
     shorter = first.rollup("lang", *names).agg(F.sum("n").alias("n")).select(
