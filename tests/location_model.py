@@ -143,3 +143,28 @@ def refreshed_table(rows, k=3):
         if feed not in latest or day > latest[feed][0]:
             latest[feed] = (day, ws)
     return [(w[0], w[3], w[4], w[5], w[6], w[7]) for _, ws in latest.values() for w in ws]
+
+
+def location_versions(rows):
+    """(feed, id, name, type, dimension, resident_cnt, first_run, last_run, runs, is_current)"""
+    feeds, records = defaultdict(dict), sorted(location_records(rows), key=lambda r: r[:4])
+    for (feed, day), check in run_checks(rows).items():
+        if check[5]:
+            feeds[feed][day] = {}
+    for feed, day, _, _, location, *values in records:
+        if day in feeds[feed]:
+            feeds[feed][day].setdefault(location, values)
+    out = []
+    for feed, runs in feeds.items():
+        days = sorted(runs)
+        for location in {i for listed in runs.values() for i in listed}:
+            before = None
+            for day in days:
+                values = runs[day].get(location)
+                if values is not None and values == before:
+                    out[-1][7:9] = day, out[-1][8] + 1
+                elif values is not None:
+                    out.append([feed, location, *values, day, day, 1, False])
+                before = values
+            out[-1][9] = out[-1][7] == days[-1]
+    return [tuple(v) for v in out]
