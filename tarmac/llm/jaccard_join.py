@@ -37,8 +37,8 @@ from tarmac.llm.texts import lower_ascii
 from tarmac.session import reliable
 from tarmac.sources.tables import read_table
 
-GROUPS = 128
-FULL = 65_535  # a count that doesn't fit 16 bits; it bounds nothing
+GROUPS = 512
+FULL = 255  # a count of so many shingles or more, which bounds nothing
 FAN_OUT = 16
 COMMON_SHARE = 2000  # shingles in over one in so many documents come last in the order
 SEEN = 3  # a task reports shingles that at least so many of its documents share
@@ -120,7 +120,7 @@ def signatures(docs: DataFrame, size: int, percent: int) -> DataFrame:
                 keys = found[np.argsort(late, kind="stable")[:length]]
                 point = np.minimum(FULL, np.bincount(
                     (found & np.uint64(GROUPS - 1)).astype(np.int64), minlength=GROUPS)
-                                   ).astype(np.uint16)
+                                   ).astype(np.uint8)
                 rows.append((n, hashlib.blake2b(found.tobytes(), digest_size=16).digest(),
                              keys.view(np.int64), point.tobytes()))
             n, digest, keys, point = zip(*rows, strict=True) if rows else ([], [], [], [])
@@ -255,7 +255,7 @@ def search_trees(entries: DataFrame, percent: int, complete: bool) -> DataFrame:
         for rows in _whole_keys(batches):
             keys, nodes, sizes, labels = (
                 rows[c].to_numpy() for c in ("key", "node", "n", "label"))
-            points = np.frombuffer(b"".join(rows["point"].to_pylist()), np.uint16)
+            points = np.frombuffer(b"".join(rows["point"].to_pylist()), np.uint8)
             if (points == FULL).any():
                 points = np.where(points == FULL, 2 ** 40, points.astype(np.int64))
             tree = PointTree(keys, points.reshape(len(nodes), GROUPS), sizes, labels, percent)

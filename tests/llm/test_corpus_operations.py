@@ -96,7 +96,7 @@ def test_pairs_of_blocks_hold_every_pair_of_labels(spark, monkeypatch):
 @pytest.mark.parametrize("to_a_key", [90, 45, 7, 2, 1])
 def test_tree_keeps_every_possible_pair(to_a_key):
     draw = np.random.default_rng(1)
-    points = draw.integers(0, 4, (90, jaccard_join.GROUPS)).astype(np.uint16)
+    points = draw.integers(0, 4, (90, jaccard_join.GROUPS)).astype(np.uint8)
     points[1::2] = np.maximum(points[::2], draw.integers(0, 2, points[::2].shape))
     sizes, labels = points.sum(1).astype(np.int64), (np.arange(90) + 1) // 2
     keys = np.arange(90) // to_a_key - 3
