@@ -13,13 +13,14 @@ import json
 import os
 import unicodedata
 from array import array
+from collections.abc import Iterator
 from functools import cached_property, lru_cache
 
 import ahocorasick
 import numpy as np
 import pyarrow as pa
 import regex
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tarmac.llm.texts import code_point_bytes
@@ -32,7 +33,8 @@ NEVER = float("inf")
 WORDS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\s\p{L}\p{N}]+")
 SPACE = regex.compile(r"\s+")
 INFORMATION_SEPARATORS = regex.compile(r"[\x1c-\x1f]")  # white space for str.split() alone
-CACHED = 60_000
+CACHED = 120_000
+TOGETHER = 200  # documents whose ids and texts a task holds at once
 
 
 class WordEndBpe:
@@ -43,11 +45,11 @@ class WordEndBpe:
         vocabulary = stored["model"]["vocab"]
         self.special = {t["content"]: t["id"] for t in stored["added_tokens"]}
         self.tokens = {i: t for t, i in {**vocabulary, **self.special}.items()}
-        self.rank, self.parts, self.made_at = {}, {}, {}
+        self.joins, self.parts, self.made_at = {}, {}, {}  # joins: left part, right part, rank
         for rank, (left, right) in enumerate(stored["model"]["merges"]):
             pair = vocabulary[left], vocabulary[right]
             whole = vocabulary[left + right]
-            self.rank[pair] = rank
+            self.joins.setdefault(pair[0], {})[pair[1]] = rank
             self.parts.setdefault(whole, pair)
             self.made_at.setdefault(whole, rank)
         self.vocabulary = vocabulary
@@ -83,13 +85,14 @@ class WordEndBpe:
     def _crossed(self, left: int, right: int, before: float) -> bool:
         """Whether a merge of lower rank than ``before`` joins pieces across the border. Of equal
         pairs the leftmost is merged first, so a piece on the right is still free then."""
-        rank, rights = self.rank, self.edge(right, 0)
+        rights = self.edge(right, 0)
         for x, x_until in self.edge(left, 1):
-            until = min(x_until, before)
-            for y, y_until in rights:
-                joined = rank.get((x, y), NEVER)
-                if joined < until and joined <= y_until:
-                    return True
+            joins = self.joins.get(x)
+            if joins:
+                until = min(x_until, before)
+                for y, y_until in rights:
+                    if y in joins and joins[y] < until and joins[y] <= y_until:
+                        return True
         return False
 
     def _compatible(self, left: int, right: int) -> bool:
@@ -176,39 +179,31 @@ def tokenizer_file(spark: SparkSession, path: str | None = None):
         return spark.sparkContext.broadcast(file.read())
 
 
-def encode(text: Column, file) -> Column:
-    """The token ids of each text; a null text has none, like an empty one."""
-
-    @F.arrow_udf("array<int>")
-    def ids(texts: pa.Array) -> pa.Array:
-        tokenizer = _tokenizer(file.value)
-        coded = [tokenizer.encode(t or "") for t in texts.to_pylist()]
-        offsets = np.cumsum([0] + [len(c) // 4 for c in coded]).astype(np.int32)
-        return pa.ListArray.from_arrays(offsets, np.frombuffer(b"".join(coded), np.int32))
-
-    return ids(text)
-
-
-def decode(ids: Column, file) -> Column:
-    """The text of each list of ids: tokens joined by one space, with their word-end marks."""
-
-    @F.arrow_udf("string")
-    def text(lists: pa.Array) -> pa.Array:
-        tokenizer = _tokenizer(file.value)
-        # One row at a time: Python's integers take many times the room of the array's.
-        rows = (row.values for row in lists)
-        return pa.array(["" if ids is None else tokenizer.decode(
-            ids.to_numpy(zero_copy_only=False).tolist()) for ids in rows], pa.string())
-
-    return text(ids)
+def _lists(coded: list[bytes]) -> pa.ListArray:
+    """Ids of several texts, each given as 32-bit integers."""
+    offsets = np.cumsum([0] + [len(c) // 4 for c in coded]).astype(np.int32)
+    return pa.ListArray.from_arrays(offsets, np.frombuffer(b"".join(coded), np.int32))
 
 
 def encode_documents(docs: DataFrame, path: str | None = None) -> DataFrame:
     """``doc_id``, ``ids`` and ``decoded`` of every row of ``docs`` (doc_id, text). Repeated rows
     stay, and other columns are ignored."""
     file = tokenizer_file(docs.sparkSession, path)
-    coded = docs.select("doc_id", encode(F.col("text"), file).alias("ids"))
-    return coded.withColumn("decoded", decode(F.col("ids"), file))
+
+    def code(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        tokenizer = _tokenizer(file.value)
+        for batch in batches:
+            for at in range(0, len(batch), TOGETHER):
+                part = batch.slice(at, TOGETHER)
+                coded = [tokenizer.encode(t or "") for t in part["text"].to_pylist()]
+                decoded = [tokenizer.decode(np.frombuffer(c, np.int32).tolist()) for c in coded]
+                yield pa.RecordBatch.from_arrays(
+                    [part["doc_id"], _lists(coded), pa.array(decoded, pa.string())],
+                    ["doc_id", "ids", "decoded"])
+
+    kind = docs.schema["doc_id"].dataType.simpleString()
+    return docs.select("doc_id", "text").mapInArrow(
+        code, f"doc_id {kind}, ids array<int>, decoded string")
 
 
 def token_digests(docs: DataFrame, path: str | None = None) -> DataFrame:
