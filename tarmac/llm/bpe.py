@@ -33,7 +33,7 @@ NEVER = float("inf")
 WORDS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\s\p{L}\p{N}]+")
 SPACE = regex.compile(r"\s+")
 INFORMATION_SEPARATORS = regex.compile(r"[\x1c-\x1f]")  # white space for str.split() alone
-CACHED = 120_000
+CACHED = 250_000
 TOGETHER = 200  # documents whose ids and texts a task holds at once
 
 
