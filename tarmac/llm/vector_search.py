@@ -82,12 +82,14 @@ def search_best(vectors: DataFrame, queries: DataFrame, k: int = 5) -> DataFrame
 
     Both tables have vec_id and vector. Returns query_id, rank (from 1), vec_id and score. Vectors
     that are null or hold a null or non-finite component take no part; a shorter vector counts as
-    filled up with zeros. Equal scores are ranked by vec_id. A row doesn't match its own vec_id.
+    filled up with zeros. Equal scores are ranked by vec_id. A row doesn't match its own vec_id, and a
+    repeated query counts once.
     Products must fit 64 bits."""
     spark = vectors.sparkSession
     usable = lambda t: t.select(F.col("vec_id").cast("long"), whole_numbers(
         F.col("vector")).alias("vector")).where("vec_id IS NOT NULL AND vector IS NOT NULL")
-    stored, asked = reliable(usable(vectors), "vectors"), reliable(usable(queries), "queries")
+    stored, asked = reliable(usable(vectors), "vectors"), reliable(
+        usable(queries).dropDuplicates(["vec_id"]), "queries")
     blocks = 1 + asked.count() // QUERY_BLOCK
     found = None
     for block in range(blocks):

@@ -162,7 +162,8 @@ def test_best_vectors_equal_brute_force(spark):
     rows += [(300 + i, rows[i][1]) for i in range(20)]  # ties
     odd = [(900, None), (901, [None] * 16), (902, [math.nan] * 16), (903, [math.inf] * 16)]
     table = spark.createDataFrame(rows + odd, "vec_id long, vector array<double>").repartition(3)
-    got = vector_search.search_best(table, table.where("vec_id % 50 = 0 OR vec_id = 902")).collect()
+    asked = table.where("vec_id % 50 = 0 OR vec_id = 902")
+    got = vector_search.search_best(table, asked.union(asked.where("vec_id = 50"))).collect()
     whole = {i: np.floor(256 * np.array(v)).astype(int) for i, v in rows}
     expected = [(q, n + 1, v, s) for q in range(0, 320, 50) for n, (s, v) in enumerate(sorted(
         ((int(whole[q] @ x), v) for v, x in whole.items() if v != q), key=lambda p: (-p[0], p[1]))[:5])]
