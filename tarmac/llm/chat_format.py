@@ -16,6 +16,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 HEADER, COLON, TURN_END = "### ", ": ", "</turn>"
+SPANS = "array<struct<start:int,length:int>>"
+BLOCK = 256  # turns or spans handled together, so that time doesn't grow with the square of their number
+
+
+def blocks(items: Column) -> Column:
+    """An array in parts of BLOCK elements."""
+    return F.transform(F.sequence(F.lit(0), F.floor(F.size(items) / BLOCK).cast("int")),
+                       lambda i: F.slice(items, i * BLOCK + 1, F.lit(BLOCK)))
 
 
 def escape(text: Column) -> Column:
@@ -47,31 +55,44 @@ def format_conversations(turns: DataFrame) -> DataFrame:
         (t["role"] == "assistant").alias("learnt"))))
     whole = F.array_join(F.transform("turns", lambda t: F.concat(
         t["opening"], t["text"], F.lit(TURN_END))), "")
-    start = F.struct(F.lit(0).alias("at"),
-                     F.array().cast("array<struct<start:int,length:int>>").alias("spans"))
-    spans = F.aggregate("turns", start, lambda done, t: F.struct(
-        (done["at"] + F.length(t["opening"]) + F.length(t["text"]) + len(TURN_END)).alias("at"),
+    size = lambda t: F.length(t["opening"]) + F.length(t["text"]) + len(TURN_END)
+    parts = merged.withColumn("parts", blocks(F.col("turns"))).withColumn("sizes", F.transform(
+        "parts", lambda part: F.aggregate(part, F.lit(0), lambda n, t: n + size(t))))
+    add_span = lambda done, t: F.struct(
+        (done["at"] + size(t)).alias("at"),
         F.when(t["learnt"], F.array_append(done["spans"], F.struct(
             (done["at"] + F.length(t["opening"])).alias("start"),
-            F.length(t["text"]).alias("length")))).otherwise(done["spans"]).alias("spans")))
-    return merged.select("conv_id", whole.alias("formatted"), spans["spans"].alias("loss_spans"))
+            F.length(t["text"]).alias("length")))).otherwise(done["spans"]).alias("spans"))
+    spans = F.flatten(F.transform("parts", lambda part, i: F.aggregate(part, F.struct(
+        F.aggregate(F.slice("sizes", 1, i), F.lit(0), lambda n, m: n + m).alias("at"),
+        F.array().cast(SPANS).alias("spans")), add_span, lambda done: done["spans"])))
+    return parts.select("conv_id", whole.alias("formatted"), spans.alias("loss_spans"))
 
 
 def read_turns(formatted: Column) -> Column:
     """The turns of a formatted conversation, in order: array of (role, text)."""
     runs = F.filter(F.split(formatted, HEADER), lambda _, i: i > 0)
     role = r"(?s)^((?:[^:\\]++|\\.)*+): (.*)$"
-    return F.flatten(F.transform(runs, lambda run: F.transform(
-        F.filter(F.split(F.regexp_extract(run, role, 2), TURN_END), lambda _, i: i < F.size(
-            F.split(run, TURN_END)) - 1),
-        lambda text: F.struct(unescape(F.regexp_extract(run, role, 1)).alias("role"),
-                              unescape(text).alias("text")))))
+    divided = F.transform(runs, lambda run: F.struct(  # each run is split once, not for every turn
+        unescape(F.regexp_extract(run, role, 1)).alias("role"),
+        F.split(F.regexp_extract(run, role, 2), TURN_END).alias("texts")))
+    return F.flatten(F.transform(divided, lambda run: F.transform(
+        F.slice(run["texts"], 1, F.size(run["texts"]) - 1),  # nothing follows the last end mark
+        lambda text: F.struct(run["role"].alias("role"), unescape(text).alias("text")))))
 
 
 def loss_text(formatted: Column, spans: Column) -> Column:
     """All text under the loss mask, unescaped."""
-    return F.array_join(F.transform(spans, lambda s: unescape(
-        F.substring(formatted, s["start"] + 1, s["length"]))), "")
+    filled = F.filter(blocks(spans), lambda part: F.size(part) > 0)
+    first = lambda part: F.get(part, F.lit(0))["start"]
+    last = lambda part: F.element_at(part, -1)
+    cut = F.transform(filled, lambda part: F.struct(  # short texts, in which places are found soon
+        part.alias("spans"), first(part).alias("start"), F.substring(
+            formatted, first(part) + 1, last(part)["start"] + last(part)["length"] - first(part))
+        .alias("text")))
+    return F.array_join(F.transform(cut, lambda c: F.array_join(F.transform(
+        c["spans"], lambda s: unescape(F.substring(
+            c["text"], s["start"] - c["start"] + 1, s["length"]))), "")), "")
 
 
 def conversation_digests(turns: DataFrame) -> DataFrame:

@@ -1,9 +1,10 @@
 """Find and remove passages that repeat across documents, by content-defined chunks.
 
-A gear hash rolls over the text's bytes and cuts wherever its top bits are zero, so cuts depend on
-the text around them and not on its place: after an insertion the following chunks are the same
-again. Chunks are compared by digest. Short chunks can agree by chance, hence only unbroken runs of
-repeated chunks of at least ``MIN_PASSAGE`` characters count as a repeated passage.
+A gear hash rolls over the text's bytes and cuts wherever it is smaller than at all places near by,
+so a cut depends on the few bytes around it and not on its place or on earlier cuts: two texts that
+share a passage have the same chunks in it but for some 30 bytes at either end and a part of a chunk.
+Chunks are compared by digest. Short chunks can agree by chance, hence only unbroken runs of repeated
+chunks of at least ``MIN_PASSAGE`` characters count as a repeated passage.
 """
 
 from __future__ import annotations
@@ -20,9 +21,9 @@ from tarmac.session import reliable
 from tarmac.sources.tables import read_table
 
 GEAR = np.random.default_rng(11).integers(0, 1 << 16, 256, dtype=np.uint16)
-CUT_BITS = 4  # a cut follows one byte in 2 ** CUT_BITS, once a chunk is long enough
-MIN_CHUNK, MAX_CHUNK = 24, 512  # bytes
-MIN_PASSAGE = 120  # characters: about 20 words, well inside a repeated passage of 50
+REACH = 16  # a cut has the smallest hash of so many bytes on either side
+MIN_CHUNK, MAX_CHUNK = 16, 512  # bytes
+MIN_PASSAGE = 140  # characters: what is left, at least, of nearly every repeated passage of 50 words
 
 
 def cuts(data: np.ndarray) -> list[int]:
@@ -31,9 +32,12 @@ def cuts(data: np.ndarray) -> list[int]:
     for reach in (1, 2, 4, 8):
         shifted = rolled[:-reach] << np.uint16(reach)
         rolled[reach:] = rolled[reach:] + shifted
+    least = np.pad(rolled, REACH, constant_values=np.iinfo(np.uint16).max)
+    for step in (*(1 << i for i in range(REACH.bit_length())), 1):  # of 2, 4, ... 2 * REACH + 1 bytes
+        least = np.minimum(least[:-step], least[step:])
     first = np.append(data[1:] & 0xC0 != 0x80, True)  # the next byte starts a character
     ends, last = [], 0
-    for cut in (np.flatnonzero((rolled >> np.uint16(16 - CUT_BITS) == 0) & first) + 1).tolist():
+    for cut in (np.flatnonzero((rolled == least) & first) + 1).tolist():
         while cut - last > MAX_CHUNK:
             last = _forced_cut(data, last)
             ends.append(last)
@@ -107,8 +111,8 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
 
     Returns doc_id, ``shared`` (all passages that other documents have too, as arrays of (start,
     end) in characters) and ``later`` (those that a document with a smaller doc_id has). Documents
-    without such passages have no row; what one document repeats by itself doesn't count. Null and empty texts have no chunks; rows
-    that share a doc_id count as one document."""
+    without such passages have no row; what one document repeats by itself doesn't count. Null and
+    empty texts have no chunks; rows that share a doc_id count as one document."""
     stored = reliable(chunks(docs), "chunks")
     repeated = stored.groupBy("digest").agg(
         F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).where("first != last")
@@ -123,13 +127,16 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
 
 def drop_repeated_passages(docs: DataFrame) -> DataFrame:
     """``docs`` with every later occurrence of a repeated passage cut from ``text``."""
-    found = repeated_passages(docs).select("doc_id", "later")
-    starts = F.concat(F.array(F.lit(0)), F.col("later.end"))
-    ends = F.concat(F.col("later.start"), F.array(F.length("text")))
+    later = "_later_passages"
+    while later in map(str.lower, docs.columns):
+        later = f"_{later}"
+    found = repeated_passages(docs).select("doc_id", F.col("later").alias(later))
+    starts = F.concat(F.array(F.lit(0)), F.col(f"{later}.end"))
+    ends = F.concat(F.col(f"{later}.start"), F.array(F.length("text")))
     rest = F.array_join(F.zip_with(starts, ends, lambda a, b: F.substring(
         F.col("text"), a + 1, b - a)), "")
     joined = docs.join(found, "doc_id", "left")
-    return joined.withColumn("text", F.when(F.size("later") > 0, rest).otherwise(
+    return joined.withColumn("text", F.when(F.size(later) > 0, rest).otherwise(
         F.col("text"))).select(docs.columns)
 
 

@@ -12,6 +12,8 @@ stays; a learnt span is added only where it overlaps none of those.
 from __future__ import annotations
 
 import re
+from array import array
+from bisect import bisect_left
 from functools import lru_cache
 
 import numpy as np
@@ -24,10 +26,11 @@ from tarmac.sources.tables import read_table
 KINDS = ("email", "ip", "card", "phone")
 SPAN = "array<struct<kind:string,start:int,end:int,learnt:boolean>>"
 
-EMAIL_HOST = re.compile(r"@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
+# Repeats end in ++ so that a match of millions of characters stores no places to go back to.
+EMAIL_HOST = re.compile(r"@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)++")
 EMAIL_NAME = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
-DOTTED_NUMBERS = re.compile(r"[0-9]+(?:\.[0-9]+)+")
-CARD = re.compile(r"[0-9](?:[\x20-]?[0-9])+")
+DOTTED_NUMBERS = re.compile(r"[0-9]+(?:\.[0-9]+)++")
+CARD = re.compile(r"[0-9](?:[\x20-]?[0-9])++")
 PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 NOT_DIGIT = re.compile(r"[^0-9]+")
 
@@ -37,6 +40,8 @@ MARGIN = 24  # characters of context on either side of a clue
 MAX_PIECES = 16  # pieces in one segment
 FEATURES = 1 << 14
 SAMPLE = 600  # snippets that the field learns from
+SNIPPET = 200  # longer stretches are divided into snippets of at most so many characters
+STEP = 512  # pieces of a text whose segments are scored at once
 EPOCHS = 5
 
 
@@ -100,7 +105,7 @@ def snippets(text: str) -> list[tuple[int, int]]:
     return [(start, end) for start, end in found]
 
 
-@lru_cache(maxsize=200_000)
+@lru_cache(maxsize=50_000)
 def span_features(shape: str, before: str, after: str) -> np.ndarray:
     """Hashed features of a whole span, one row per kind. ``shape`` has a 9 for each digit and
     an a for each run of letters; ``before`` and ``after`` are the shapes beside it."""
@@ -123,62 +128,90 @@ def _bucket(feature: str) -> int:
     return value % FEATURES
 
 
+@lru_cache(maxsize=10_000)
 def _shape(piece: str) -> str:
     return "9" * min(len(piece), 24) if piece[0] in "0123456789" else \
         "a" if piece.isalpha() else " " if piece.isspace() else piece
 
 
+def divide(text: str) -> tuple[array, list[str]]:
+    """The borders of the pieces of a text, and each piece's shape."""
+    borders, shapes = array("i", [0]), []
+    for piece in PIECE.finditer(text):
+        borders.append(piece.end())
+        shapes.append(_shape(piece[0]))
+    return borders, shapes
+
+
+def candidates(shapes: list[str], start: int, stop: int) -> tuple[list[tuple[int, int]], np.ndarray]:
+    """The segments that begin in ``shapes[start:stop]``, as (first piece, end piece), and their
+    features."""
+    segments, rows = [], []
+    for i in range(start, min(stop, len(shapes))):
+        if shapes[i] == " " or shapes[i] in ",;:!?)\"'":
+            continue
+        shape, clued = "", False
+        for j in range(i, min(i + MAX_PIECES, len(shapes))):
+            shape += shapes[j]
+            clued = clued or shapes[j][0] in "9@"
+            if clued and shapes[j][0] in "9a":
+                segments.append((i, j + 1))
+                rows.append(span_features(shape, shapes[i - 1][0] if i else " ",
+                                          shapes[j + 1][0] if j + 1 < len(shapes) else " "))
+    return segments, np.array(rows) if rows else np.zeros((0, len(KINDS), 1), np.int64)
+
+
+def best_spans(text: str, weights: np.ndarray) -> list[tuple[str, int, int]]:
+    """The best division of a text into segments: (kind, start, end) in characters.
+
+    Only the segments of STEP pieces are held at a time; for all others one score, one start and
+    one kind for each piece are enough, so that a list of millions of numbers takes little room."""
+    borders, shapes = divide(text)
+    size = len(shapes)
+    best, chosen = array("d", bytes(8 * (size + 1))), array("i", [-1]) * (size + 1)
+    chosen_kind = bytearray(size + 1)
+    done = 0  # best[:done + 1] is final
+
+    def settle(end: int) -> None:
+        nonlocal done
+        while done < end:
+            done += 1
+            if best[done - 1] >= best[done]:  # a piece outside every entity scores 0
+                best[done], chosen[done] = best[done - 1], -1
+
+    for at in range(0, size, STEP):
+        segments, features = candidates(shapes, at, at + STEP)
+        if not segments:
+            continue
+        scores = weights[features].sum(2)
+        kinds, tops = scores.argmax(1), scores.max(1)
+        for k in np.flatnonzero(tops > 0).tolist():
+            start, end = segments[k]
+            settle(start)
+            if (score := best[start] + tops[k]) > best[end]:
+                best[end], chosen[end], chosen_kind[end] = score, start, kinds[k]
+    settle(size)
+    found, at = [], size
+    while at:
+        if (start := chosen[at]) < 0:
+            at -= 1
+            continue
+        found.append((KINDS[chosen_kind[at]], borders[start], borders[at]))
+        at = start
+    return found[::-1]
+
+
 class Lattice:
-    """The candidate segments of one snippet: (first piece, end piece) with their features."""
+    """All candidate segments of one short snippet, for learning."""
 
     def __init__(self, text: str):
-        borders = [0, *(m.end() for m in PIECE.finditer(text))]
-        shapes = [_shape(text[a:b]) for a, b in zip(borders, borders[1:], strict=False)]
-        self.borders, self.size = borders, len(shapes)
-        self.segments, rows = [], []
-        for i, first in enumerate(shapes):
-            if first == " " or first in ",;:!?)\"'":
-                continue
-            shape, clued = "", False
-            for j in range(i, min(i + MAX_PIECES, self.size)):
-                shape += shapes[j]
-                clued = clued or shapes[j][0] in "9@"
-                if clued and shapes[j][0] in "9a":
-                    self.segments.append((i, j + 1))
-                    rows.append(span_features(shape, shapes[i - 1][0] if i else " ",
-                                              shapes[j + 1][0] if j + 1 < self.size else " "))
-        self.features = np.array(rows).reshape(len(rows), len(KINDS), -1).astype(np.int64)
-
-    def scores(self, weights: np.ndarray) -> np.ndarray:
-        return weights[self.features].sum(2) if self.segments else np.zeros((0, len(KINDS)))
-
-    def best(self, weights: np.ndarray) -> list[tuple[str, int, int]]:
-        """The best division into segments: (kind, start, end) in characters of the snippet."""
-        scores = self.scores(weights)
-        kinds, tops = scores.argmax(1).tolist(), scores.max(1).tolist()
-        ending: dict[int, list[int]] = {}
-        for k, (_, end) in enumerate(self.segments):
-            if tops[k] > 0:
-                ending.setdefault(end, []).append(k)
-        best, chosen = [0.0] * (self.size + 1), [-1] * (self.size + 1)
-        for end in range(1, self.size + 1):
-            best[end] = best[end - 1]  # a piece outside every entity scores 0
-            for k in ending.get(end, ()):
-                if (score := best[self.segments[k][0]] + tops[k]) > best[end]:
-                    best[end], chosen[end] = score, k
-        found, at = [], self.size
-        while at:
-            if (k := chosen[at]) < 0:
-                at -= 1
-                continue
-            start, end = self.segments[k]
-            found.append((KINDS[kinds[k]], self.borders[start], self.borders[end]))
-            at = start
-        return found[::-1]
+        self.borders, shapes = divide(text)
+        self.size = len(shapes)
+        self.segments, self.features = candidates(shapes, 0, self.size)
 
     def expected(self, weights: np.ndarray) -> np.ndarray:
         """Probability of each segment and kind, by forward and backward sums."""
-        scores = np.exp(np.clip(self.scores(weights), -30, 30))
+        scores = np.exp(np.clip(weights[self.features].sum(2), -30, 30))
         total = scores.sum(1).tolist()
         forward, backward = [1.0] + [0.0] * self.size, [0.0] * self.size + [1.0]
         ends: dict[int, list[int]] = {}
@@ -258,26 +291,42 @@ def train(texts: list[str]) -> np.ndarray:
 def find_spans(text: str, weights: np.ndarray) -> list[tuple[str, int, int, bool]]:
     """All spans of a text: the patterns' finds, then learnt spans that overlap none of them."""
     known = [(*span, False) for span in pattern_spans(text)]
-    taken = sorted((start, end) for _, start, end, _ in known)
-    first = 0
+    starts, ends = [], []  # what the patterns cover, overlapping finds merged
+    for start, end in sorted((start, end) for _, start, end, _ in known):
+        if ends and start < ends[-1]:
+            ends[-1] = max(ends[-1], end)
+        else:
+            starts.append(start)
+            ends.append(end)
     for start, end in snippets(text):
-        while first < len(taken) and taken[first][1] <= start:
-            first += 1
-        near = [t for t in taken[first:first + end - start] if t[0] < end]
-        for kind, a, b in Lattice(text[start:end]).best(weights):
-            if all(b + start <= s or a + start >= e for s, e in near):
+        for kind, a, b in best_spans(text[start:end], weights):
+            before = bisect_left(starts, b + start) - 1  # the last that begins before its end
+            if before < 0 or ends[before] <= a + start:
                 known.append((kind, a + start, b + start, True))
     return known
 
 
+def short_snippets(text: str) -> list[str]:
+    """The snippets of a text; long ones in parts, divided at white space where there is any."""
+    found = []
+    for start, end in snippets(text):
+        while end - start > SNIPPET:
+            cut = max(text.rfind(" ", start + 1, start + SNIPPET),
+                      text.rfind("\n", start + 1, start + SNIPPET))
+            cut = cut if cut > 0 else start + SNIPPET
+            found.append(text[start:cut])
+            start = cut
+        found.append(text[start:end])
+    return found
+
+
 def sample_snippets(docs: DataFrame, size: int = SAMPLE) -> list[str]:
     """Up to ``size`` short snippets, chosen by a hash of their place and text, so that the same
     documents always give the same sample."""
 
     @F.arrow_udf("array<string>")
     def cut(texts: pa.Array) -> pa.Array:
-        return pa.array([[t[a:b] for a, b in snippets(t) if b - a <= 200]
-                         for t in (x or "" for x in texts.to_pylist())], pa.list_(pa.string()))
+        return pa.array([short_snippets(t or "") for t in texts.to_pylist()], pa.list_(pa.string()))
 
     rows = docs.select(F.explode(F.array_distinct(cut("text"))).alias("snippet"))
     return [r.snippet for r in

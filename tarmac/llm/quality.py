@@ -25,7 +25,6 @@ TERMS = BYTE_PAIRS + REPEATS
 LATENT = 40
 NEIGHBOURS = 15
 MAX_LABELLED = 6000  # labelled documents that are kept, chosen by a hash of doc_id
-LABELLED_CHARS = 20_000  # longer labelled texts are not used for learning
 BLOCK = 512
 KEEP_FROM = 0.7
 
@@ -55,9 +54,9 @@ class NeighbourVote:
     labels: np.ndarray
 
     @classmethod
-    def fit(cls, texts: list[str], labels: list[int]) -> NeighbourVote:
-        """Without labelled texts every score will be 0.5."""
-        terms = np.array([term_weights(t) for t in texts], np.float32).reshape(-1, TERMS)
+    def fit(cls, terms: np.ndarray, labels: np.ndarray) -> NeighbourVote:
+        """``terms``: the term weights of each labelled text. Without any, every score will be
+        0.5."""
         mean = terms.mean(0) if len(terms) else np.zeros(TERMS, np.float32)
         centred = terms - mean
         values, axes = np.linalg.eigh(centred.T @ centred)
@@ -96,14 +95,24 @@ def held_out(doc_id: Column) -> Column:
 def fit_quality(docs: DataFrame, labels: DataFrame,
                 max_labelled: int = MAX_LABELLED) -> NeighbourVote:
     """Learn from at most ``max_labelled`` labelled documents outside the held-out part. Rows
-    without a label or text don't count."""
+    without a label or text don't count. Tasks reduce the texts to their term weights, so that
+    only these short vectors reach the driver, however long a text is."""
+
+    @F.arrow_udf("array<float>")
+    def terms(texts: pa.Array) -> pa.Array:
+        weights = np.array([term_weights(t.as_py()) for t in texts], np.float32)
+        return pa.ListArray.from_arrays(
+            np.arange(len(texts) + 1, dtype=np.int32) * TERMS, weights.reshape(-1))
+
     chosen = (labels.where(F.col("quality").isNotNull() & ~held_out(F.col("doc_id")))
               .groupBy("doc_id").agg(F.max("quality").alias("quality"))
               .orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_labelled))
-    rows = (docs.where(F.length("text").between(1, LABELLED_CHARS)).select("doc_id", "text")
-            .join(F.broadcast(chosen), "doc_id").orderBy("doc_id", "text")
-            .limit(max_labelled).toArrow())
-    return NeighbourVote.fit(rows["text"].to_pylist(), rows["quality"].to_pylist())
+    rows = (docs.where(F.length("text") > 0).select("doc_id", "text")
+            .join(F.broadcast(chosen), "doc_id")
+            .select("doc_id", "quality", terms("text").alias("terms"))
+            .orderBy("doc_id", "terms").limit(max_labelled).toArrow())
+    weights = rows["terms"].combine_chunks().flatten().to_numpy(zero_copy_only=False)
+    return NeighbourVote.fit(weights.reshape(-1, TERMS), rows["quality"].to_numpy())
 
 
 def quality_score(text: Column, model: NeighbourVote, spark: SparkSession) -> Column:

@@ -154,6 +154,23 @@ def test_repeated_passages_survive_shifts(docs_of):
     assert end - start > len(passage) / 2 and texts[2][start:end] in passage
     rest = {r.doc_id: r.text for r in chunk_dedup.drop_repeated_passages(docs_of(texts)).collect()}
     assert rest[2] == texts[2][:start] + texts[2][end:] and rest[9] == texts[9]
+    clashing = docs_of(texts).withColumnsRenamed({"n": "later", "keys": "shared"})
+    assert chunk_dedup.drop_repeated_passages(clashing).columns == clashing.columns
+    assert chunk_dedup.repeated_passages(docs_of({})).count() == 0
+
+
+def test_passages_of_51_words_are_found_wherever_they_stand(docs_of):
+    draw, texts = random.Random(12), {}
+    for i in range(300):
+        passage = made_up_words(51, 1000 + i)
+        for copy in (0, 1):
+            around = made_up_words(draw.randint(2, 90), 5000 + 2 * i + copy)
+            place = draw.randint(0, len(around))
+            texts[2 * i + copy] = " ".join(around[:place] + passage + around[place:])
+    found = {r.doc_id for r in chunk_dedup.repeated_passages(docs_of(texts)).collect()}
+    assert len(found) >= 0.99 * len(texts)
+    alone = {i: t for i, t in texts.items() if i % 2}
+    assert chunk_dedup.repeated_passages(docs_of(alone)).count() == 0
 
 
 def test_best_vectors_equal_brute_force(spark):

@@ -3,9 +3,11 @@ made up for the tests."""
 
 from __future__ import annotations
 
+import hashlib
 import os
 import random
 import re
+import tracemalloc
 
 import numpy as np
 import pytest
@@ -71,12 +73,49 @@ def test_pattern_spans_equal_plain_expressions():
         assert personal_data.pattern_spans(text) == brute_spans(text), text
 
 
+def test_best_spans_have_the_greatest_sum(monkeypatch):
+    draw, weights = random.Random(8), np.random.default_rng(8).normal(0, 0.4, personal_data.FEATURES)
+
+    def greatest(segments, scores, at):  # over all ways to choose segments that don't overlap
+        return max((scores[k] + greatest(segments, scores, end) for k, (start, end) in
+                    enumerate(segments) if start >= at), default=0.0)
+
+    for _ in range(150):
+        text = "".join(draw.choices(["12", "7", "ab", "@", ".", " ", "-"], k=draw.randint(0, 7)))
+        borders, shapes = personal_data.divide(text)
+        segments, features = personal_data.candidates(shapes, 0, len(shapes))
+        scores = weights[features].sum(2) if segments else np.zeros((0, 4))
+        by_place = {(borders[a], borders[b]): s for (a, b), s in zip(segments, scores, strict=True)}
+        found = personal_data.best_spans(text, weights)
+        total = sum(by_place[a, b][personal_data.KINDS.index(kind)] for kind, a, b in found)
+        assert np.isclose(total, max(0.0, greatest(segments, scores.max(1), 0))), text
+        assert all(a[2] <= b[1] for a, b in zip(found, found[1:], strict=False))
+        with monkeypatch.context() as patched:
+            patched.setattr(personal_data, "STEP", 2)
+            assert personal_data.best_spans(text, weights) == found
+
+
+def test_a_long_list_of_numbers_takes_little_memory():
+    text = "10.0.0.7 " + " ".join(str(i * 7919 % 100_000) for i in range(50_000))
+    weights = np.full(personal_data.FEATURES, -1.0)
+    personal_data.find_spans(text[:60_000], weights)
+    personal_data.span_features.cache_clear()
+    tracemalloc.start()
+    try:
+        assert personal_data.find_spans(text, weights) == [("ip", 0, 8, False)]
+        assert tracemalloc.get_traced_memory()[1] < 80e6
+    finally:
+        tracemalloc.stop()
+    parts = personal_data.short_snippets(text)  # all of it can take part in learning
+    assert "".join(parts) == text and max(map(len, parts)) <= personal_data.SNIPPET
+
+
 def test_personal_data_is_masked(docs_of):
     draw = random.Random(3)
     number = lambda n: "".join(draw.choices("0123456789", k=n))
     texts = {i: f"Call +1 ({number(3)}) 555-{number(4)} or write to ann.{i}@mail{i % 9}.example.com"
              f" about version 2.{i % 10} today" for i in range(150)}
-    texts |= {900: "Call 1 (706) 555-3138 today", 901: None, 902: "", 903: "9" * 5000}
+    texts |= {900: "Call 1 (706) 555-3138 today", 901: None, 902: "", 903: "9" * 5000, 904: "@"}
     found = {r.doc_id: r.text for r in personal_data.mask_personal_data(docs_of(texts)).collect()}
     assert found[3] == "Call [phone] or write to [email] about version 2.3 today"
     assert found[900] == "Call [phone] today"  # only the learnt finder knows this form
@@ -99,6 +138,15 @@ def test_quality_of_held_out_documents(spark, docs_of):
     assert quality.score_quality(docs, labels.limit(0)).where("score != 0.5").isEmpty()
 
 
+def test_long_labelled_texts_take_part_in_learning(spark, docs_of):
+    docs = docs_of({i: ("ab cd " if i % 2 else "xy zq ") * 5000 for i in range(40)})
+    labels = spark.createDataFrame([(i, i % 2) for i in range(40)], "doc_id long, quality int")
+    model = quality.fit_quality(docs, labels)
+    chosen = docs.where(~quality.held_out(docs.doc_id)).count()
+    assert len(model.labels) == chosen > 20
+    assert all(r.predicted == r.doc_id % 2 for r in quality.score_quality(docs, labels).collect())
+
+
 def all_segmentations(text, weights):
     if not text:
         return 1.0
@@ -143,3 +191,15 @@ def test_chat_round_trip(spark):
     assert chat_format.conversation_digests(turns.limit(0)).count() == 0
     merged = spark.createDataFrame([(1, 0, "user", "a"), (1, 1, "user", "b")], turns.schema)
     assert chat_format.format_conversations(merged).first().formatted == "### user: a</turn>b</turn>"
+
+
+def test_chat_with_very_many_turns(spark):
+    turns = spark.range(20_000).selectExpr(
+        "1 AS conv_id", "id AS turn", "IF(id < 15000 OR id % 2 = 0, 'assistant', 'user') AS role",
+        "concat('text ', id) AS text")
+    row = chat_format.conversation_digests(turns).first()
+    own = [("assistant" if i < 15_000 or i % 2 == 0 else "user", f"text {i}") for i in range(20_000)]
+    digest = lambda parts: hashlib.sha256("".join(parts).encode()).hexdigest()
+    assert row.n_turns == 20_000
+    assert row.turns_sha256 == digest(f"{role}\n{text}\n" for role, text in own)
+    assert row.loss_sha256 == digest(text for role, text in own if role == "assistant")
