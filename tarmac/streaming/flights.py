@@ -94,18 +94,19 @@ def stream_unknown_code_counts(stream: DataFrame, airlines: DataFrame, airports:
 
 def stream_daily_departures(stream: DataFrame, result: str, checkpoint: str,
                             lateness_days: int = 3, processing_time: str | None = None,
-                            closed_days: str | None = None):
+                            closed_days: str | None = None, allowance_hours: int = 24):
     """Departures per flight date and origin, split into rows delivered in time and rows
     delivered at or after UTC midnight of flight date + ``lateness_days``.
 
     Lateness is decided per row from its own dates, never from batch arrival, so the counts do
     not depend on how deliveries are split into batches. Rows without a valid date are ignored.
 
-    Days are closed by the deliveries themselves: once a delivery stamped at or after a day's
-    cutoff has been processed, that day's on-time count is final and later rows can only add to
-    ``late_rows``. After every batch the closed days are written to ``closed_days`` (default
-    ``<result>_closed_days``) as (flight_date, closed_by), ``closed_by`` being the latest
-    delivery time seen.
+    Days are closed by the deliveries themselves: a day is closed once a delivery has been read
+    that is stamped ``allowance_hours`` or more after the day's cutoff. The allowance is for rows
+    that are read out of order. Closing says that a day is expected to be complete and ends no
+    counting: a row read later still counts, as late or not by its own stamp. After every batch the
+    closed days are written to ``closed_days`` (default ``<result>_closed_days``) as (flight_date,
+    closed_by, allowance_hours), ``closed_by`` being the latest delivery time seen.
     """
     day = flight_date(F.col("YEAR"), F.col("MONTH"), F.col("DAY"))
     rows = stream.select(day.alias("flight_date"), "ORIGIN_AIRPORT", "LOADED_AT").where(
@@ -124,9 +125,11 @@ def stream_daily_departures(stream: DataFrame, result: str, checkpoint: str,
             batch.drop("_last_delivery").write.mode("overwrite").parquet(result)
             horizon = batch.agg(F.max("_last_delivery")).first()[0]
             closed = batch.select("flight_date").distinct()
-            closed = (closed.where(cutoff <= F.lit(horizon)) if horizon is not None
+            allowed = cutoff + F.make_dt_interval(hours=F.lit(allowance_hours))
+            closed = (closed.where(allowed <= F.lit(horizon)) if horizon is not None
                       else closed.limit(0))
             (closed.withColumn("closed_by", F.lit(horizon).cast("timestamp"))
+             .withColumn("allowance_hours", F.lit(allowance_hours))
              .coalesce(1).write.mode("overwrite").parquet(closed_path))
         finally:
             batch.unpersist()

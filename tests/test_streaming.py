@@ -116,10 +116,13 @@ def test_daily_departures(spark, scratch, source):
         expected[key] = (on_time, late + 1) if r["LOADED_AT"] >= cutoff else (on_time + 1, late)
     assert same_multiset(got.collect(), [(*k, *v) for k, v in expected.items()])
     last = max(r["LOADED_AT"] for r in rows)
-    closed = {r["flight_date"] for r in spark.read.parquet(f"{scratch}/out_closed_days").collect()}
+    published = spark.read.parquet(f"{scratch}/out_closed_days").collect()
+    assert {(r["closed_by"].astimezone(dt.timezone.utc), r["allowance_hours"]) for r in published} == {
+        (last, 24)}
+    closed = {r["flight_date"] for r in published}
     days = {k[0] for k in expected}
     assert closed == {d for d in days
-                      if dt.datetime.combine(d + dt.timedelta(days=3), dt.time(), dt.timezone.utc) <= last}
+                      if dt.datetime.combine(d + dt.timedelta(days=4), dt.time(), dt.timezone.utc) <= last}
     assert closed
 
 
@@ -142,6 +145,35 @@ def test_location_runs_streamed_in_parts(spark, scratch):
     assert same_multiset(got, model.top_locations(rows)), diff(got, model.top_locations(rows))
 
 
+def test_late_differing_page_withdraws_its_run(spark, scratch):
+    import datetime as dt
+
+    import location_model as model
+    from tarmac.streaming import locations as sl
+
+    folder = os.path.join(data_root(), "odd")
+    table = pq.read_table(f"{folder}/location_responses.parquet").sort_by("fetched_at")
+    rows = table.to_pylist()
+    before = model.top_locations(rows)
+    feed = before[0][0]
+    latest = max(r[1] for r in before if r[0] == feed)
+    page = next(r for r in rows if (r["feed"], r["run_date"], r["page"]) == (feed, latest, 1))
+    late = page | {"fetched_at": page["fetched_at"] + dt.timedelta(hours=1)}  # made up for the test
+    landing, name = f"{scratch}/landing", "withdrawn_" + os.path.basename(scratch).replace("-", "_")
+    for more in ([], [late]):
+        rows = rows + more
+        if more:
+            pq.write_table(table.from_pylist(more, table.schema), f"{landing}/part-late.parquet")
+        else:
+            deliver(landing, table, 1, 0, 1)
+        stream = sl.response_stream(spark, landing)
+        got = sl.stream_top_locations(stream, f"{scratch}/out", f"{scratch}/cp").collect()
+        assert same_multiset(got, model.top_locations(rows)), diff(got, model.top_locations(rows))
+        current = sl.stream_location_refresh(stream, name, f"{scratch}/table", f"{scratch}/cp2").collect()
+        assert same_multiset(current, model.refreshed_table(rows))
+    assert (feed, latest) in {r[:2] for r in before} - {r[:2] for r in got}
+
+
 def test_location_refresh_streamed(spark, scratch):
     import location_model as model
     from tarmac.streaming import locations as sl
