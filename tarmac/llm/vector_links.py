@@ -6,19 +6,22 @@ the vectors vary most. The sequence is joined with itself by halves: two interva
 further apart than epsilon hold no link and are skipped with all they contain; others are split
 again, down to small blocks whose cosines are computed.
 
-The upper part of this recursion runs over the boxes of long intervals, as joins of small tables; each
-pair of intervals that is left is the work of one task. A task adds up the links of each vector and
-gives one link to the smallest vector that it reaches there, never all pairs of a group of copies.
+Each interval is stored as one row. The table of intervals is joined with itself on the distance of
+their boxes, as a product of its partitions: a task reads two of them, and no vector is copied for
+the intervals that it is compared with. A task adds up the links of each vector and gives one link to
+the smallest vector that it reaches there, never all pairs of a group of copies.
 """
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tarmac.llm.components import components
 from tarmac.session import reliable
@@ -26,43 +29,61 @@ from tarmac.sources.tables import read_table
 
 FITTED = 5000  # vectors from which the directions are taken; they decide the order only
 DIRECTIONS = 8
-INTERVAL_BYTES = 4_000_000  # of vectors in an interval; a task holds two intervals
+INTERVAL_BYTES = 4_000_000  # of vectors in an interval, as doubles
+PART_BYTES = 64_000_000  # of vectors in a partition of intervals, as doubles; a task reads two
+LEAST_PARTS = 4
 BLOCK = 512  # vectors whose cosines are computed together
-FAN_OUT = 8
 PLACES = range(DIRECTIONS + 1)  # coordinates in these directions, and the length of the rest
 
 
-def unit_vectors(table: DataFrame) -> DataFrame:
-    """vec_id and vector (doubles as bytes, of length one) of each row of ``table`` that can link. Of
-    repeated ids one vector stays."""
+def number_type(table: DataFrame) -> type:
+    """The type in which the vectors of ``table`` are stored: floats stay floats."""
+    numbers = table.schema["vector"].dataType.elementType
+    return np.float32 if isinstance(numbers, T.FloatType) else np.float64
 
-    def scale(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+
+def distinct_ids(table: DataFrame) -> DataFrame:
+    """vec_id, digest (of the direction) and vector (bytes of ``number_type``) of each row of ``table``
+    that can link. Of repeated ids one vector stays."""
+    kind = number_type(table)
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = []
+            digests, rows = [], []
             for vector in batch["vector"].to_pylist():
                 x = np.array(vector or [], float)  # a null component becomes NaN
-                top = np.abs(x).max(initial=0)
-                x = x / top if 0 < top < np.inf else x[:0]
-                rows.append((x / np.sqrt(x @ x)).tobytes() if len(x) else None)
-            yield pa.RecordBatch.from_arrays([batch["vec_id"], pa.array(rows, pa.binary())],
-                                             ["vec_id", "vector"])
+                links = 0 < np.abs(x).max(initial=0) < np.inf
+                digests.append(hashlib.blake2b(unit(x[None]).tobytes(), digest_size=16).digest()
+                               if links else None)
+                rows.append(x.astype(kind).tobytes() if links else None)
+            yield pa.RecordBatch.from_arrays(
+                [batch["vec_id"], pa.array(digests, pa.binary()), pa.array(rows, pa.binary())],
+                ["vec_id", "digest", "vector"])
+
+    rows = table.select(F.col("vec_id").cast("long"), "vector").mapInArrow(
+        read, "vec_id long, digest binary, vector binary")
+    return (rows.where("vec_id IS NOT NULL AND vector IS NOT NULL")
+            .groupBy("vec_id").agg(F.min(F.struct("digest", "vector")).alias("kept"))
+            .select("vec_id", "kept.*"))
 
-    scaled = table.select(F.col("vec_id").cast("long"), "vector").mapInArrow(
-        scale, "vec_id long, vector binary")
-    return (scaled.where("vec_id IS NOT NULL AND vector IS NOT NULL")
-            .groupBy("vec_id").agg(F.min("vector").alias("vector")))
 
+def unit(rows: np.ndarray) -> np.ndarray:
+    """The rows, none of them zero, scaled to length one."""
+    rows = rows / np.abs(rows).max(1, keepdims=True)
+    return rows / np.sqrt((rows * rows).sum(1, keepdims=True))
 
-def _matrix(vectors: pa.ChunkedArray | pa.Array, width: int) -> np.ndarray:
-    """Vectors as rows, shorter ones filled up with zeros."""
-    return np.frombuffer(b"".join(v.ljust(8 * width, b"\0") for v in vectors.to_pylist()),
-                         np.float64).reshape(-1, width)
 
+def _matrix(vectors: pa.ChunkedArray | pa.Array, width: int, kind: type) -> np.ndarray:
+    """Vectors as rows in ``kind``, shorter ones filled up with zeros."""
+    size = width * np.dtype(kind).itemsize
+    return np.frombuffer(b"".join(v.ljust(size, b"\0") for v in vectors.to_pylist()),
+                         kind).reshape(-1, width)
 
-def main_directions(vectors: DataFrame, width: int) -> np.ndarray:
+
+def main_directions(vectors: DataFrame, width: int, kind: type) -> np.ndarray:
     """The directions in which vectors vary most, from those FITTED with the smallest hashes."""
-    fitted = vectors.orderBy(F.xxhash64("node")).limit(FITTED).select("vector").toArrow()
-    rows = _matrix(fitted["vector"], width)
+    fitted = vectors.select("node", "vector").orderBy(F.xxhash64("node")).limit(FITTED).toArrow()
+    rows = unit(_matrix(fitted["vector"], width, kind).astype(float))
     rows = rows - rows.sum(0) / max(1, len(rows))
     directions = np.zeros((width, DIRECTIONS))
     found = np.linalg.eigh(rows.T @ rows)[1][:, ::-1][:, :DIRECTIONS]
@@ -70,61 +91,75 @@ def main_directions(vectors: DataFrame, width: int) -> np.ndarray:
     return directions
 
 
-def grid_order(vectors: DataFrame, width: int, epsilon: float) -> DataFrame:
-    """``vectors`` with interval, at (their place in the whole sequence) and p0, p1, ..."""
-    directions = main_directions(vectors, width)
+def places(vectors: np.ndarray, directions: np.ndarray) -> np.ndarray:
+    """Coordinates of vectors of length one in the ``directions``, and the length of the rest."""
+    p = vectors @ directions
+    return np.column_stack([p, np.sqrt(np.maximum(0, 1 - (p * p).sum(1)))])
+
+
+def grid_intervals(vectors: DataFrame, width: int, kind: type, directions: np.ndarray,
+                   epsilon: float) -> DataFrame:
+    """``vectors`` (node, copies, vector) in grid order, one row for each interval of the sequence:
+    interval, nodes, copies and vectors (as bytes), and the box low0, high0, low1, ..."""
+    size = max(BLOCK, INTERVAL_BYTES // (8 * width))
+    edges = [f"{edge}{i}" for edge in ("low", "high") for i in PLACES]
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            p = _matrix(batch["vector"], width) @ directions
-            rest = np.sqrt(np.maximum(0, 1 - (p * p).sum(1)))
-            cells = np.clip(np.floor(p / epsilon), -128, 127).astype(np.int64)
+            p = places(unit(_matrix(batch["vector"], width, kind).astype(float)), directions)
+            cells = np.clip(np.floor(p[:, :DIRECTIONS] / epsilon), -128, 127).astype(np.int64)
             order = cells[:, 0]
             for cell in cells[:, 1:].T:
                 order = order * 256 + cell + 128
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(order)],
+                                             [*batch.schema.names, "cells"])
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in _tables(batches, size):
+            stored = _matrix(rows["vector"], width, kind)
+            p = places(unit(stored.astype(float)), directions)
+            columns = [rows["node"].to_numpy(), rows["copies"].to_numpy(), stored]
             yield pa.RecordBatch.from_arrays(
-                [*batch.columns, pa.array(order), *map(pa.array, [*p.T, rest])],
-                [*batch.schema.names, "cells", *(f"p{i}" for i in PLACES)])
+                [*(pa.array([c.tobytes()], pa.binary()) for c in columns),
+                 *(pa.array([x]) for x in [*p.min(0), *p.max(0)])],
+                ["nodes", "copies", "vectors", *edges])
 
-    schema = "node long, copies long, vector binary, cells long, " + ", ".join(
-        f"p{i} double" for i in PLACES)
-    placed = vectors.select("node", "copies", "vector").mapInArrow(place, schema)
     # Equal cells are ordered by id, so that a full cell is split like any other part.
-    rows = reliable(placed.repartitionByRange("cells", "node").sortWithinPartitions("cells", "node")
-                    .withColumn("row", F.monotonically_increasing_id()), "ordered_vectors")
-    part, before, starts = F.shiftright("row", 33), 0, []
-    for r in rows.groupBy(part.alias("part")).count().orderBy("part").collect():
-        starts.append((r["part"], before))
-        before += r["count"]
-    starts = rows.sparkSession.createDataFrame(starts, "part long, before long")
-    at = F.col("before") + F.col("row").bitwiseAND(2 ** 33 - 1)
-    size = max(BLOCK, INTERVAL_BYTES // (8 * width))
-    return (rows.withColumn("part", part).join(F.broadcast(starts), "part")
-            .withColumn("at", at).withColumn("interval", F.floor(F.col("at") / size)))
-
-
-def near_intervals(ordered: DataFrame, epsilon: float) -> DataFrame:
-    """Pairs of intervals (a, b) whose boxes are not further apart than ``epsilon``."""
-    edges = lambda low, high: [f(n).alias(n) for i in PLACES for f, n in (
-        (F.min, f"{low}{i}"), (F.max, f"{high}{i}"))]
-    sides = ordered.select("interval", *(F.col(f"p{i}").alias(f"{n}{i}") for i in PLACES
-                                         for n in ("low", "high")))
-    boxes = reliable(sides.groupBy("interval").agg(*edges("low", "high")), "interval_boxes")
-    depth, spark = 0, ordered.sparkSession
-    while FAN_OUT ** depth < boxes.count():
-        depth += 1
-    pairs = spark.range(1).select(F.col("id").alias("a"), F.col("id").alias("b"))
-    children = lambda side: F.explode(F.sequence(F.col(side) * FAN_OUT, (F.col(side) + 1) * FAN_OUT - 1))
-    for level in reversed(range(depth)):
-        level_boxes = boxes.groupBy(F.floor(F.col("interval") / FAN_OUT ** level).alias("box")).agg(
-            *edges("low", "high"))
-        pairs = pairs.withColumn("a", children("a")).withColumn("b", children("b")).where("a <= b")
-        for side in "ab":
-            pairs = pairs.join(level_boxes.toDF(side, *(f"{side}_{c}" for c in level_boxes.columns[1:])), side)
-        gaps = [F.greatest(F.lit(0), F.col(f"a_low{i}") - F.col(f"b_high{i}"),
-                           F.col(f"b_low{i}") - F.col(f"a_high{i}")) for i in PLACES]
-        pairs = pairs.where(sum(g * g for g in gaps) <= epsilon ** 2).select("a", "b")
-    return pairs
+    return (vectors.select("node", "copies", "vector")
+            .mapInArrow(place, "node long, copies long, vector binary, cells long")
+            .repartitionByRange("cells", "node").sortWithinPartitions("cells", "node")
+            .mapInArrow(pack, "nodes binary, copies binary, vectors binary, "
+                        + ", ".join(f"{e} double" for e in edges))
+            .withColumn("interval", F.monotonically_increasing_id()))
+
+
+def _tables(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.Table]:
+    """The rows in tables of ``size`` rows, the last one with what is left."""
+    waiting, n = [], 0
+    for batch in batches:
+        while len(batch):
+            part = batch.slice(0, size - n)
+            waiting.append(part)
+            n, batch = n + len(part), batch.slice(len(part))
+            if n == size:
+                yield pa.Table.from_batches(waiting)
+                waiting, n = [], 0
+    if waiting:
+        yield pa.Table.from_batches(waiting)
+
+
+def near_intervals(intervals: DataFrame, parts: int, epsilon: float) -> DataFrame:
+    """Pairs of intervals whose boxes are not further apart than ``epsilon``, each pair once and each
+    interval with itself. Columns are those of ``intervals`` with a_ and b_ before their names."""
+    dealt = intervals.repartition(parts)
+    a, b = (dealt.toDF(*(f"{side}_{c}" for c in dealt.columns)) for side in "ab")
+    gaps = [F.greatest(F.lit(0), F.col(f"a_low{i}") - F.col(f"b_high{i}"),
+                       F.col(f"b_low{i}") - F.col(f"a_high{i}")) for i in PLACES]
+    # Of the two orders of a pair its hash chooses one, which gives all tasks alike much work.
+    one, two = F.col("a_interval"), F.col("b_interval")
+    first = F.xxhash64(F.least(one, two), F.greatest(one, two)) % 2 == 0
+    once = (one == two) | ((one != two) & ((one < two) == first))
+    return a.join(b.hint("shuffle_replicate_nl"), once & (sum(g * g for g in gaps) <= epsilon ** 2))
 
 
 class IntervalJoin:
@@ -168,6 +203,8 @@ class IntervalJoin:
     def join_blocks(self, a: int, b: int) -> None:
         left, right = slice(*self.cuts[a:a + 2]), slice(*self.cuts[b:b + 2])
         cosines = self.single[left] @ self.single[right].T
+        if cosines.max() < self.cosine - self.rounding:
+            return
         linked = cosines >= self.cosine - self.rounding
         if a == b:
             linked = np.triu(linked, 1)
@@ -186,46 +223,31 @@ class IntervalJoin:
                 self.root[np.isin(self.root, roots)] = roots.min()
 
 
-def _whole_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
-    """The rows, which come sorted by pair, in one table for each pair."""
-    waiting: list[pa.RecordBatch] = []
-    for batch in batches:
-        pairs = batch["pair"].to_numpy()
-        cuts = [0, *(np.flatnonzero(pairs[1:] != pairs[:-1]) + 1).tolist(), len(pairs)]
-        for start, end in zip(cuts, cuts[1:]):
-            if waiting and end > start and waiting[0]["pair"][0].as_py() != pairs[start]:
-                yield pa.Table.from_batches(waiting)
-                waiting = []
-            if end > start:
-                waiting.append(batch.slice(start, end - start))
-    if waiting:
-        yield pa.Table.from_batches(waiting)
-
-
-def join_intervals(ordered: DataFrame, pairs: DataFrame, width: int, cosine: float,
+def join_intervals(pairs: DataFrame, width: int, kind: type, directions: np.ndarray, cosine: float,
                    epsilon: float) -> DataFrame:
     """Per pair of intervals and vector with a link there: node, links and root, a vector that is
     reachable by links."""
 
     def join(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows in _whole_pairs(batches):
-            nodes, intervals = rows["node"].to_numpy(), rows["interval"].to_numpy()
-            split = int(np.searchsorted(intervals, intervals[0], "right"))
-            work = IntervalJoin(
-                _matrix(rows["vector"], width), np.stack([rows[f"p{i}"].to_numpy() for i in PLACES], 1),
-                rows["copies"].to_numpy(), split if split < len(nodes) else 0, cosine, epsilon)
-            work.run()
-            at = np.flatnonzero(work.links)
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(nodes[at]), pa.array(work.links[at]), pa.array(nodes[work.root[at]])],
-                ["node", "links", "root"])
-
-    pairs = reliable(pairs.withColumn("pair", F.xxhash64("a", "b")), "interval_pairs")
-    members = pairs.select("pair", F.explode(F.array_distinct(F.array("a", "b"))).alias("interval"))
-    parts = max(1, min(100_000, pairs.count()))
-    return (members.join(ordered.drop("part", "before", "row", "cells"), "interval")
-            .repartition(parts, "pair").sortWithinPartitions("pair", "at")
-            .mapInArrow(join, "node long, links long, root long"))
+        for batch in batches:
+            for row in range(len(batch)):
+                same = batch["a_interval"][row].as_py() == batch["b_interval"][row].as_py()
+                read = lambda column, kind: [np.frombuffer(batch[f"{side}_{column}"][row].as_buffer(), kind)
+                                             for side in ("a" if same else "ab")]
+                nodes = read("nodes", np.int64)
+                vectors = unit(np.concatenate(read("vectors", kind)).reshape(-1, width).astype(float))
+                split = 0 if same else len(nodes[0])
+                nodes = np.concatenate(nodes)
+                work = IntervalJoin(vectors, places(vectors, directions),
+                                    np.concatenate(read("copies", np.int64)), split, cosine, epsilon)
+                work.run()
+                at = np.flatnonzero(work.links)
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(nodes[at]), pa.array(work.links[at]), pa.array(nodes[work.root[at]])],
+                    ["node", "links", "root"])
+
+    return pairs.select(*(f"{side}_{c}" for side in "ab" for c in (
+        "interval", "nodes", "copies", "vectors"))).mapInArrow(join, "node long, links long, root long")
 
 
 def linked_vectors(table: DataFrame, cosine: float = 0.9) -> DataFrame:
@@ -239,14 +261,18 @@ def linked_vectors(table: DataFrame, cosine: float = 0.9) -> DataFrame:
 
     Equal vectors are joined as one that counts for all its copies."""
     epsilon = float(np.sqrt(max(0.0, 2 - 2 * cosine)) + 1e-6)
-    vectors = reliable(unit_vectors(table).withColumn("digest", F.md5("vector")), "unit_vectors")
-    width = (vectors.agg(F.max(F.length("vector"))).first()[0] or 8) // 8
+    kind = number_type(table)
+    vectors = reliable(distinct_ids(table), "linkable_vectors")
+    longest = vectors.agg(F.max(F.length("vector"))).first()[0]
+    width = (longest or 8) // np.dtype(kind).itemsize
     nodes = reliable(vectors.groupBy("digest").agg(
         F.min("vec_id").alias("node"), F.count("*").alias("copies"),
         F.first("vector").alias("vector")), "distinct_vectors")
-    ordered = grid_order(nodes, width, epsilon)
-    found = reliable(join_intervals(ordered, near_intervals(ordered, epsilon), width, cosine, epsilon),
-                     "vector_links")
+    directions = main_directions(nodes, width, kind)
+    intervals = reliable(grid_intervals(nodes, width, kind, directions, epsilon), "vector_intervals")
+    parts = max(LEAST_PARTS, -(-nodes.count() * 8 * width // PART_BYTES))
+    found = reliable(join_intervals(near_intervals(intervals, parts, epsilon), width, kind, directions,
+                                    cosine, epsilon), "vector_links")
     joined = components(found.where("node != root").select("node", "root"))
     links = found.groupBy("node").agg(F.sum("links").alias("links"))
     groups = nodes.select("digest", "node", "copies").join(links, "node", "left").join(

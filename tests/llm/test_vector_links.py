@@ -67,6 +67,27 @@ def test_distant_blocks_are_skipped(monkeypatch):
     assert {(a, a) for a in range(8)} <= set(computed) and len(computed) < 36
 
 
+def test_vectors_are_not_copied_for_each_pair_of_intervals(spark, monkeypatch):
+    monkeypatch.setattr(vector_links, "INTERVAL_BYTES", 2000)
+    monkeypatch.setattr(vector_links, "BLOCK", 16)
+    nodes = spark.createDataFrame([(i, 1, np.array(v).tobytes()) for i, v in made_up_vectors(16).items()],
+                                  "node long, copies long, vector binary")
+    directions = vector_links.main_directions(nodes, 16, np.float64)
+    intervals = vector_links.grid_intervals(nodes, 16, np.float64, directions, 0.45)
+    assert intervals.count() > 40
+    found = vector_links.join_intervals(vector_links.near_intervals(intervals, 4, 0.45), 16, np.float64,
+                                        directions, 0.9, 0.45)
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert plan.index("CartesianProduct") < plan.index("Exchange")  # pairs are joined where they are made
+
+
+def test_single_precision_equals_all_pairs(spark):
+    vectors = {i: np.float32(v).tolist() for i, v in made_up_vectors(16).items()}
+    table = spark.createDataFrame(list(vectors.items()), "vec_id long, vector array<float>")
+    got = {r.vec_id: (r.n_links, r.component_id) for r in vector_links.linked_vectors(table, 0.9).collect()}
+    assert got == all_pairs(vectors, 0.9)
+
+
 def test_no_vectors(spark):
     table = spark.createDataFrame([], "vec_id long, vector array<double>")
     assert vector_links.linked_vectors(table).count() == 0
