@@ -3,10 +3,12 @@
 ``spark.read.format("rest_pages").option("urls", json.dumps([template, ...]))`` reads every page
 of one or more paged APIs in parallel (``{page}`` in a template marks the page number):
 
-* planning (on the driver) fetches page 1 of each API once and reads its page count from
-  ``info.pages`` (``page_count_path``);
-* the pages 1..N of each API are split into ranges of ``pages_per_partition``, one input
-  partition each, so the fetches run on the executors, many at a time;
+* planning (on the driver) fetches page 1 of each API once, several at a time, and reads its page
+  count from ``info.pages`` (``page_count_path``);
+* the pages of all APIs are listed one after the other and split into ranges of
+  ``pages_per_partition``, one input partition each, so the fetches run on the executors, many at a
+  time. A range ends with its API unless there would be more than ``max_partitions``: then ranges
+  are longer and may go on with the next API, as starting a task takes longer than fetching a page;
 * each partition fetches its pages in order; a status other than 200 raises, which fails the
   task and therefore the whole read, so a partial API never reaches a table.
 
@@ -22,6 +24,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
 
+MAX_PARTITIONS = 400
 SCHEMA = "source string, page int, status int, body string"
 
 
@@ -46,11 +49,31 @@ def fetch(url: str, timeout: float) -> tuple[int, str]:
         raise PageFetchError(f"{url}: {err.reason}") from err
 
 
-class PageRange(InputPartition):
-    def __init__(self, source: str, first: int, last: int):
-        self.source = source
-        self.first = first
-        self.last = last
+class PageRanges(InputPartition):
+    """Pages that one task fetches: (source, first page, last page) of one or more APIs."""
+
+    def __init__(self, ranges: list[tuple[str, int, int]]):
+        self.ranges = ranges
+
+
+def split_pages(counts: Sequence[tuple[str, int]], size: int, most: int) -> list[PageRanges]:
+    """The pages 1..N of each (source, N) in parts of ``size`` pages, or in ``most`` longer parts."""
+    ranges = sum(-(-count // size) for _, count in counts)
+    if ranges <= most:
+        return [PageRanges([(source, p, min(p + size - 1, count))])
+                for source, count in counts for p in range(1, count + 1, size)]
+    size, parts, room = -(-sum(count for _, count in counts) // most), [], 0
+    for source, count in counts:
+        page = 1
+        while page <= count:
+            if not room:
+                parts.append(PageRanges([]))
+                room = size
+            last = min(page + room - 1, count)
+            parts[-1].ranges.append((source, page, last))
+            room -= last - page + 1
+            page = last + 1
+    return parts
 
 
 class RestPagesReader(DataSourceReader):
@@ -58,6 +81,7 @@ class RestPagesReader(DataSourceReader):
         self.templates = json.loads(options["urls"]) if "urls" in options else [options["url"]]
         self.timeout = float(options.get("timeout", "30"))
         self.per_partition = max(1, int(options.get("pages_per_partition", "1")))
+        self.most = max(1, int(options.get("max_partitions", str(MAX_PARTITIONS))))
         self.count_path = options.get("page_count_path", "info.pages")
 
     def _checked(self, template: str, page: int) -> str:
@@ -74,18 +98,17 @@ class RestPagesReader(DataSourceReader):
             raise PageFetchError(f"{template}: page 1 gives no page count: {doc!r}")
         return doc
 
-    def partitions(self) -> list[PageRange]:
-        ranges = []
-        for template in self.templates:
-            count = self._page_count(template)
-            step = self.per_partition
-            ranges += [PageRange(template, p, min(p + step - 1, count))
-                       for p in range(1, count + 1, step)]
-        return ranges
-
-    def read(self, partition: PageRange):
-        for page in range(partition.first, partition.last + 1):
-            yield (partition.source, page, 200, self._checked(partition.source, page))
+    def partitions(self) -> list[PageRanges]:
+        from concurrent.futures import ThreadPoolExecutor
+
+        with ThreadPoolExecutor(16) as pool:
+            counts = list(pool.map(self._page_count, self.templates))
+        return split_pages(list(zip(self.templates, counts, strict=True)), self.per_partition, self.most)
+
+    def read(self, partition: PageRanges):
+        for source, first, last in partition.ranges:
+            for page in range(first, last + 1):
+                yield (source, page, 200, self._checked(source, page))
 
 
 class RestPagesDataSource(DataSource):

@@ -8,6 +8,7 @@ import os
 import pytest
 
 from tarmac.plans import locations
+from tarmac.sources import rest
 from tarmac.sources.rest import rest_page_scan
 
 
@@ -41,6 +42,20 @@ def test_several_apis_in_one_read(spark, scratch):
     assert got == sorted([(a, p) for p in (1, 2, 3)] + [(b, p) for p in (1, 2)])
 
 
+def test_many_pages_are_read_in_a_bounded_number_of_tasks(spark, scratch):
+    counts = [("a", 5), ("b", 6000), ("c", 1), ("d", 1), ("e", 3993)]
+    parts = rest.split_pages(counts, 4, rest.MAX_PARTITIONS)
+    assert len(parts) == rest.MAX_PARTITIONS
+    pages = [(s, p) for part in parts for s, first, last in part.ranges for p in range(first, last + 1)]
+    assert pages == [(s, p) for s, n in counts for p in range(1, n + 1)]
+
+    apis = [write_api(f"{scratch}/{name}", n) for name, n in (("a", 3), ("b", 1), ("c", 600))]
+    df = rest_page_scan(spark, apis)
+    assert df.rdd.getNumPartitions() <= rest.MAX_PARTITIONS
+    got = sorted((r["source"], r["page"]) for r in df.collect())
+    assert got == sorted((a, p) for a, n in zip(apis, (3, 1, 600), strict=True) for p in range(1, n + 1))
+
+
 def test_a_failing_page_fails_the_whole_read(spark, scratch):
     url = write_api(f"{scratch}/api", 5, skip=4)
     with pytest.raises(Exception, match="HTTP 404"):
