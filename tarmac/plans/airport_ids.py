@@ -97,12 +97,18 @@ def _choose(votes: DataFrame, least: int) -> DataFrame:
             .select("id", "code", "votes"))
 
 
+def codes_at_distance(routes: DataFrame, distances: DataFrame) -> DataFrame:
+    """distance and code for each distance of ``routes`` and each airport that has another one there.
+    As a pair stands here once, a route votes once for a code without a list of all its matches."""
+    return (_near(routes.select("distance").distinct()).join(distances, "band")
+            .where(F.abs(F.col("miles") - F.col("distance")) <= TOLERANCE)
+            .select("distance", "code").distinct())
+
+
 def first_airports(routes: DataFrame, distances: DataFrame) -> DataFrame:
     """Airports of the ids that their distances tell without knowing any other id."""
-    matches = _near(routes).join(distances, "band").where(
-        F.abs(F.col("miles") - F.col("distance")) <= TOLERANCE)
-    found = (matches.groupBy("id", "code", "other_end").agg(F.lit(1).alias("one"))
-             .groupBy("id", "code").agg(F.count("*").alias("votes")))
+    found = routes.join(codes_at_distance(routes, distances), "distance").groupBy("id", "code").agg(
+        F.count("*").alias("votes"))
     return _choose(found.join(routes.groupBy("id").agg(F.count("*").alias("of")), "id"), FIRST_ROUTES)
 
 

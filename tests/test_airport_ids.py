@@ -41,6 +41,17 @@ def test_ids_get_their_airports(spark):
         "DESTINATION_AIRPORT != 'A00'").count()
 
 
+def test_a_route_votes_once_for_each_code(spark):
+    """Made-up distances: 30 airports lie 100 miles from A, one from B, and every route is so long."""
+    routes = spark.createDataFrame([("1", f"x{i}", 100) for i in range(20)], "id string, other_end string, distance int")
+    distances = spark.createDataFrame([("A", f"o{i}", 98.5 + i / 10) for i in range(30)] + [("B", "o1", 103.0)],
+                                      "code string, other string, miles double")
+    distances = distances.withColumn("band", airport_ids._band(F.col("miles")))
+    pairs = airport_ids.codes_at_distance(routes, distances)
+    assert [tuple(r) for r in pairs.collect()] == [(100, "A")]
+    assert [tuple(r) for r in airport_ids.first_airports(routes, distances).collect()] == [("1", "A", 20)]
+
+
 def test_ids_without_distances_stay_open(spark):
     flights, airports, _ = made_up_network(spark, 5, 20)
     odd = flights.withColumn("DISTANCE", F.lit(None).cast("int")).union(
