@@ -83,8 +83,8 @@ def common_shingles(docs: DataFrame, size: int) -> np.ndarray:
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sets = [shingles(t, size) for t in batch["text"].to_pylist()]
-            first = [s[:len(s) // 3 + 1] for s in sets]  # only these can become keys
+            sets = (shingles(t.as_py(), size) for t in batch["text"])
+            first = [s[:len(s) // 3 + 1].copy() for s in sets]  # only these can become keys
             found = np.sort(np.concatenate(first))
             starts = np.flatnonzero(np.append(True, found[1:] != found[:-1])[:len(found)])
             values, counts = found[starts], np.diff(np.append(starts, len(found)))
@@ -92,7 +92,7 @@ def common_shingles(docs: DataFrame, size: int) -> np.ndarray:
             yield pa.RecordBatch.from_arrays(
                 [pa.array(values[often].view(np.int64)), pa.array(counts[often], pa.int64()),
                  pa.array(np.zeros(often.sum(), np.int64))], ["shingle", "n", "texts"])
-            yield pa.RecordBatch.from_pydict({"shingle": [0], "n": [0], "texts": [len(sets)]})
+            yield pa.RecordBatch.from_pydict({"shingle": [0], "n": [0], "texts": [len(batch)]})
 
     seen = reliable(docs.select("text").mapInArrow(count, "shingle long, n long, texts long")
                     .groupBy("shingle").agg(F.sum("n").alias("n"), F.sum("texts").alias("texts")),
