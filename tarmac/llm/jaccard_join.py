@@ -10,14 +10,17 @@ Trees are split by shared shingles. In any fixed order of all shingles, two link
 of their first ones (a prefix of the set whose length follows from the threshold), so each of these
 keys has a tree of its own. The order puts long shingles first, which unrelated documents hardly
 share, and the most common ones last, so that a passage in a third of all documents makes no tree
-unless the documents consist of such passages.
+unless the documents consist of such passages. Near copies share most of their keys, so keys that
+occur in nearly the same sets are bundled: those whose sets have the same two extremes in a random
+order make one key with one tree, which holds each set once.
 
 A group of near copies would give every pair of its members. A first search therefore gives each
-set only its best partner among the entries before it; the links found so far make components, and
-the second search, which is complete, leaves out pairs inside one component.
+set only its best partner among the entries before it, and a second one its best partner in another
+of the components that the links found so far make. The last search, which is complete, leaves out
+pairs inside one component.
 
 A key that many sets share is split into blocks, so that no task holds all its sets: the first search
-splits it in two ways, which connects the blocks, and the second gives each pair of blocks that may
+splits it in two ways, which connects the blocks, and the others give each pair of blocks that may
 hold sets of different components a tree of its own.
 """
 
@@ -42,7 +45,7 @@ FULL = 255  # a count of so many shingles or more, which bounds nothing
 FAN_OUT = 16
 COMMON_SHARE = 2000  # shingles in over one in so many documents come last in the order
 SEEN = 3  # a task reports shingles that at least so many of its documents share
-FIRST_KEYS = 3  # keys of a set that take part in the first search
+FIRST_KEYS = 3  # keys of a set that take part in the first search, those of most shingles
 BLOCK = 1024  # a key with more entries is split into blocks of about so many
 LARGEST_BLOCK = 32_768  # blocks grow up to this size before there are more than 64 of them
 FACTORS = np.uint64(0x9E3779B97F4A7C15)
@@ -152,14 +155,19 @@ class PointTree:
                 np.maximum.reduceat(most, cuts), np.minimum.reduceat(low, cuts),
                 np.maximum.reduceat(high, cuts)))
 
+    def _shared(self, level: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+        """The most shingles that sets of the nodes can share."""
+        top = self.levels[level][0]
+        return np.minimum(top[a], top[b]).sum(1, dtype=np.int64)
+
     def _possible(self, level: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
         """Which pairs of nodes may hold linked sets of different components."""
-        top, least, most, low, high = self.levels[level]
+        _, least, most, low, high = self.levels[level]
         apart = (low[a] != high[a]) | (low[b] != high[b]) | (low[a] != low[b])
         sized = (100 * most[a] >= self.percent * least[b]) & (
             100 * most[b] >= self.percent * least[a])
         keep = np.flatnonzero(apart & sized)
-        shared = np.minimum(top[a[keep]], top[b[keep]]).sum(1, dtype=np.int64)
+        shared = self._shared(level, a[keep], b[keep])
         enough = shared * (100 + self.percent) >= self.percent * (least[a[keep]] + least[b[keep]])
         return keep[enough]
 
@@ -190,20 +198,50 @@ class PointTree:
 
     def partners(self) -> tuple[np.ndarray, np.ndarray]:
         """For each entry the one of the FAN_OUT entries before it with the greatest bound."""
-        keys, (points, sizes) = self.keys[0][0], self.levels[0][:2]
-        n = len(points)
+        keys, sizes = self.keys[0][0], self.levels[0][1]
+        n = len(keys)
         best, partner = np.zeros(n), np.full(n, -1)
         for back in range(1, min(FAN_OUT, n - 1) + 1):
             b = back + np.flatnonzero(keys[back:] == keys[:-back])
             keep = self._possible(0, b - back, b)
             b = b[keep]
-            shared = np.minimum(points[b], points[b - back]).sum(1, dtype=np.int64)
-            bound = shared / (sizes[b] + sizes[b - back])
+            bound = self._shared(0, b, b - back) / (sizes[b] + sizes[b - back])
             better = bound > best[b]
             best[b[better]], partner[b[better]] = bound[better], b[better] - back
         there = np.flatnonzero(partner >= 0)
         return partner[there], there
 
+    def nearest(self) -> tuple[np.ndarray, np.ndarray]:
+        """For each entry the one of the same key and another component with the greatest bound,
+        if the bound allows any."""
+        sizes = self.levels[0][1]
+        best, partner = np.zeros(len(sizes)), np.full(len(sizes), -1)
+        for a, b in self.pairs():
+            bound = self._shared(0, a, b) / (sizes[a] + sizes[b])
+            for x, y in ((a, b), (b, a)):
+                order = np.lexsort((bound, x))
+                last = order[np.append(x[order][1:] != x[order][:-1], True)[:len(x)]]
+                last = last[bound[last] > best[x[last]]]
+                best[x[last]], partner[x[last]] = bound[last], y[last]
+        there = np.flatnonzero(partner >= 0)
+        return partner[there], there
+
+
+def bundled_keys(entries: DataFrame, percent: int) -> DataFrame:
+    """``entries`` (key, node, n) of the keys that several sets share, with one key for all that
+    occur in nearly the same sets: key, node, n and the number of ``shingles`` that it stands for
+    in the set. Sets that share a key still do."""
+    order = F.xxhash64("node")
+    shared = reliable(
+        entries.groupBy("key").agg(
+            F.count("*").alias("entries"), F.min("n").alias("least"), F.max("n").alias("greatest"),
+            F.xxhash64(F.min(order), F.max(order)).alias("bundle"))
+        .where((F.col("entries") > 2) | (F.col("entries") == 2)
+               & (100 * F.col("least") >= percent * F.col("greatest")))
+        .select("key", "bundle"), "key_bundles")
+    return (entries.join(shared, "key").groupBy(F.col("bundle").alias("key"), "node", "n")
+            .agg(F.count("*").alias("shingles")))
+
 
 def _blocks(count: Column) -> Column:
     """Into how many blocks ``count`` of a key's ``entries`` are split."""
@@ -247,9 +285,9 @@ def pair_blocks(entries: DataFrame) -> DataFrame:
     return entries.select("node", "n", F.inline(cells))
 
 
-def search_trees(entries: DataFrame, percent: int, complete: bool) -> DataFrame:
-    """Distinct candidate pairs (a, b) from the trees of ``entries`` (key, node, n, label, point).
-    ``complete``: all pairs that the bound allows, not only the best partners."""
+def search_trees(entries: DataFrame, percent: int, method: str) -> DataFrame:
+    """Distinct candidate pairs (a, b) from the trees of ``entries`` (key, node, n, label, point),
+    as the ``method`` of PointTree gives them: partners, nearest or pairs."""
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in _whole_keys(batches):
@@ -259,7 +297,8 @@ def search_trees(entries: DataFrame, percent: int, complete: bool) -> DataFrame:
             if (points == FULL).any():
                 points = np.where(points == FULL, 2 ** 40, points.astype(np.int64))
             tree = PointTree(keys, points.reshape(len(nodes), GROUPS), sizes, labels, percent)
-            for a, b in tree.pairs() if complete else [tree.partners()]:
+            found = getattr(tree, method)()
+            for a, b in found if method == "pairs" else [found]:
                 if len(a):
                     yield pa.RecordBatch.from_arrays(
                         [pa.array(np.minimum(nodes[a], nodes[b])),
@@ -319,34 +358,29 @@ def similar_documents(docs: DataFrame, size: int = 5, percent: int = 80) -> Data
         F.min_by(F.struct("n", "keys", "point"), "doc_id").alias("set"),
         F.min("doc_id").alias("node")).select("digest", "node", "set.*")
     sets = reliable(sets, "distinct_sets")
-    entries = sets.select(F.explode("keys").alias("key"), "node", "n")
-    shared = reliable(
-        entries.groupBy("key").agg(
-            F.count("*").alias("entries"), F.min("n").alias("least"), F.max("n").alias("greatest"))
-        .where((F.col("entries") > 2) | (F.col("entries") == 2)
-               & (100 * F.col("least") >= percent * F.col("greatest")))
-        .select("key", "entries"), "key_sizes")
-    keyed = reliable(entries.join(shared, "key"), "shared_keys")
+    keyed = reliable(bundled_keys(sets.select(F.explode("keys").alias("key"), "node", "n"),
+                                  percent), "shared_keys")
     points = sets.select("node", "point")
 
-    first_keys = keyed.groupBy("node").agg(F.slice(
-        F.array_sort(F.collect_list(F.struct("key", "n", "entries"))), 1, FIRST_KEYS).alias("first"))
+    def checked(entries: DataFrame, method: str) -> DataFrame:
+        found = reliable(search_trees(entries.join(points, "node"), percent, method), "pairs")
+        return reliable(verify(found, docs, size, percent), "found_links")
+
+    sized = keyed.join(keyed.groupBy("key").agg(F.count("*").alias("entries")), "key")
+    first_keys = sized.groupBy("node").agg(F.slice(F.array_sort(F.collect_list(F.struct(
+        (-F.col("shingles")).alias("rank"), "key", "n", "entries"))), 1, FIRST_KEYS).alias("first"))
     first = first_keys.select("node", F.inline("first")).withColumn("label", F.col("node"))
-    links = reliable(verify(reliable(search_trees(
-        split_twice(first).join(points, "node"), percent, False), "first_pairs"),
-                            docs, size, percent), "first_links")
-    known = components(links)
-
-    labelled = keyed.join(known, "node", "left").select(
-        "key", "node", "n", F.coalesce("component", "node").alias("label"))
-    mixed = reliable(
-        labelled.groupBy("key", "label").agg(F.count("*").alias("n")).groupBy("key").agg(
-            F.sum("n").alias("entries"), F.count("*").alias("labels"),
-            F.max_by("label", "n").alias("main"), F.max("n").alias("most"))
-        .where("labels > 1"), "mixed_keys")
-    rest = pair_blocks(labelled.join(mixed, "key")).join(points, "node")
-    more = verify(reliable(search_trees(rest, percent, True), "other_pairs"), docs, size, percent)
-    final = components(links.union(more))
+    links = checked(split_twice(first), "partners")
+    for method in ("nearest", "pairs"):
+        labelled = keyed.join(components(links), "node", "left").select(
+            "key", "node", "n", F.coalesce("component", "node").alias("label"))
+        mixed = reliable(
+            labelled.groupBy("key", "label").agg(F.count("*").alias("n")).groupBy("key").agg(
+                F.sum("n").alias("entries"), F.count("*").alias("labels"),
+                F.max_by("label", "n").alias("main"), F.max("n").alias("most"))
+            .where("labels > 1"), "mixed_keys")
+        links = links.union(checked(pair_blocks(labelled.join(mixed, "key")), method))
+    final = components(links)
     grouped = sets.join(final, "node" , "left").select(
         "digest", F.coalesce("component", "node").alias("component_id"))
     return signed.join(grouped, "digest", "left").select(

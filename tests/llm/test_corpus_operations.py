@@ -79,6 +79,26 @@ def test_no_task_holds_a_whole_group_of_near_copies(docs_of, monkeypatch):
     assert max(largest) < 3000
 
 
+def test_near_copies_are_compared_under_few_keys(docs_of, monkeypatch):
+    draw, words, compared = random.Random(3), made_up_words(200, 5), []
+    search = jaccard_join.search_trees
+
+    def measured(entries, *options):
+        compared.append(entries.count())
+        return search(entries, *options)
+
+    monkeypatch.setattr(jaccard_join, "search_trees", measured)
+    texts = {}
+    for copy in range(200):
+        changed = list(words)
+        for _ in range(draw.randint(0, 5)):
+            changed[draw.randrange(len(words))] = f"new{copy}"
+        texts[copy] = " ".join(changed)
+    found = jaccard_join.similar_documents(docs_of(texts), 4, 85).collect()
+    assert {r.doc_id: r.component_id for r in found} == brute_groups(texts, 4, 85)
+    assert max(compared) <= 5 * len(texts)
+
+
 def test_pairs_of_blocks_hold_every_pair_of_labels(spark, monkeypatch):
     monkeypatch.setattr(jaccard_join, "BLOCK", 5)
     labels = [0] * 30 + [1] * 12 + list(range(2, 20))
@@ -108,6 +128,23 @@ def test_tree_keeps_every_possible_pair(to_a_key):
                    and 100 * min(sizes[a], sizes[b]) >= 70 * max(sizes[a], sizes[b]) and bound(a, b)}
 
 
+def test_nearest_is_the_best_possible_pair_of_each_entry():
+    draw = np.random.default_rng(2)
+    points = np.minimum(draw.integers(0, 4, (60, jaccard_join.GROUPS)), 2).astype(np.uint8)
+    sizes, labels, keys = points.sum(1).astype(np.int64), np.arange(60) // 4, np.arange(60) // 20
+    tree = jaccard_join.PointTree(keys, points, sizes, labels, 50)
+    bounds = {}
+    for x, y in tree.pairs():
+        for a, b in zip(x.tolist(), y.tolist(), strict=True):
+            bound = np.minimum(points[a], points[b]).sum() / (sizes[a] + sizes[b])
+            bounds[a, b] = bounds[b, a] = bound
+    best = {a: max(v for (x, _), v in bounds.items() if x == a) for a, _ in bounds}
+    partner, entry = tree.nearest()
+    assert sorted(entry.tolist()) == sorted(best)
+    assert all(bounds[a, b] == best[a] for a, b in zip(
+        entry.tolist(), partner.tolist(), strict=True))
+
+
 def test_batches_are_cut_between_keys():
     for keys, size in [([1, 1, 2, 3, 3, 3, 3, 3, 4], 2), ([5] * 7, 3), ([1, 2, 3], 1), ([], 1)]:
         rows = pa.table({"key": pa.array(keys, pa.int64())})
