@@ -48,6 +48,7 @@ SEEN = 3  # a task reports shingles that at least so many of its documents share
 FIRST_KEYS = 3  # keys of a set that take part in the first search, those of most shingles
 BLOCK = 1024  # a key with more entries is split into blocks of about so many
 LARGEST_BLOCK = 32_768  # blocks grow up to this size before there are more than 64 of them
+TOGETHER = 500  # documents whose texts and sets a task holds at once
 FACTORS = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -111,26 +112,27 @@ def signatures(docs: DataFrame, size: int, percent: int) -> DataFrame:
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         last = common.value
-        for batch in batches:
-            rows = []
-            for text in batch["text"].to_pylist():
-                found = shingles(text, size)
-                n = len(found)
-                length = prefix_length(n, percent) if n else 0
-                late = np.zeros(n, bool)
-                if len(last):
-                    late = last[np.minimum(np.searchsorted(last, found), len(last) - 1)] == found
-                keys = found[np.argsort(late, kind="stable")[:length]]
-                point = np.minimum(FULL, np.bincount(
-                    (found & np.uint64(GROUPS - 1)).astype(np.int64), minlength=GROUPS)
-                                   ).astype(np.uint8)
-                rows.append((n, hashlib.blake2b(found.tobytes(), digest_size=16).digest(),
-                             keys.view(np.int64), point.tobytes()))
-            n, digest, keys, point = zip(*rows, strict=True) if rows else ([], [], [], [])
-            yield pa.RecordBatch.from_arrays(
-                [batch["doc_id"], pa.array(n, pa.int64()), pa.array(digest, pa.binary()),
-                 pa.array(keys, pa.list_(pa.int64())), pa.array(point, pa.binary())],
-                ["doc_id", "n", "digest", "keys", "point"])
+        for whole in batches:
+            for at in range(0, len(whole), TOGETHER):
+                batch, rows = whole.slice(at, TOGETHER), []
+                for text in batch["text"].to_pylist():
+                    found = shingles(text, size)
+                    n = len(found)
+                    length = prefix_length(n, percent) if n else 0
+                    late = np.zeros(n, bool)
+                    if len(last):
+                        late = last[np.minimum(np.searchsorted(last, found), len(last) - 1)] == found
+                    keys = found[np.argsort(late, kind="stable")[:length]]
+                    point = np.minimum(FULL, np.bincount(
+                        (found & np.uint64(GROUPS - 1)).astype(np.int64), minlength=GROUPS)
+                                       ).astype(np.uint8)
+                    rows.append((n, hashlib.blake2b(found.tobytes(), digest_size=16).digest(),
+                                 keys.view(np.int64), point.tobytes()))
+                n, digest, keys, point = zip(*rows, strict=True)
+                yield pa.RecordBatch.from_arrays(
+                    [batch["doc_id"], pa.array(n, pa.int64()), pa.array(digest, pa.binary()),
+                     pa.array(keys, pa.list_(pa.int64())), pa.array(point, pa.binary())],
+                    ["doc_id", "n", "digest", "keys", "point"])
 
     return reliable(docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
         sign, "doc_id long, n long, digest binary, keys array<long>, point binary"), "signatures")
@@ -333,8 +335,8 @@ def verify(pairs: DataFrame, docs: DataFrame, size: int, percent: int) -> DataFr
     def linked(left: pa.Array, right: pa.Array) -> pa.Array:
         members = lru_cache(maxsize=64)(lambda text: shingles(text, size))
         found = []
-        for a, b in zip(left.to_pylist(), right.to_pylist(), strict=True):
-            x, y = members(a), members(b)
+        for a, b in zip(left, right, strict=True):
+            x, y = members(a.as_py()), members(b.as_py())
             shared = len(np.intersect1d(x, y, assume_unique=True))
             found.append(100 * shared >= percent * (len(x) + len(y) - shared))
         return pa.array(found, pa.bool_())

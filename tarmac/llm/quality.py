@@ -115,13 +115,20 @@ def fit_quality(docs: DataFrame, labels: DataFrame,
     return NeighbourVote.fit(weights.reshape(-1, TERMS), rows["quality"].to_numpy())
 
 
+def score_texts(model: NeighbourVote, texts: pa.Array) -> np.ndarray:
+    """Scores of ``texts``, of which only one block at a time is held as Python strings."""
+    return np.concatenate([np.zeros(0), *(
+        model.scores([t or "" for t in texts[at:at + BLOCK].to_pylist()])
+        for at in range(0, len(texts), BLOCK))])
+
+
 def quality_score(text: Column, model: NeighbourVote, spark: SparkSession) -> Column:
     """Score from 0 to 1 of each text (null: like an empty text)."""
     shared = spark.sparkContext.broadcast(model)  # at most max_labelled short vectors
 
     @F.arrow_udf("double")
     def score(texts: pa.Array) -> pa.Array:
-        return pa.array(shared.value.scores([t or "" for t in texts.to_pylist()]), pa.float64())
+        return pa.array(score_texts(shared.value, texts), pa.float64())
 
     return score(text)
 

@@ -10,6 +10,7 @@ import re
 import tracemalloc
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
@@ -203,3 +204,17 @@ def test_chat_with_very_many_turns(spark):
     assert row.n_turns == 20_000
     assert row.turns_sha256 == digest(f"{role}\n{text}\n" for role, text in own)
     assert row.loss_sha256 == digest(text for role, text in own if role == "assistant")
+
+
+def test_scoring_holds_one_block_of_texts():
+    terms = np.array([quality.term_weights(t) for t in ("aba" * 9, "xyz" * 9)])
+    model = quality.NeighbourVote.fit(terms, np.array([0, 1]))
+    texts = pa.array([None, ""] + [("aba" if i % 2 else "xyz") * 7000 for i in range(3000)])
+    tracemalloc.start()
+    try:
+        scores = quality.score_texts(model, texts)
+        assert tracemalloc.get_traced_memory()[1] < 40e6
+    finally:
+        tracemalloc.stop()
+    assert scores[:4].tolist() == [0.5, 0.5, 1, 0]
+    assert len(scores) == 3002 and len(quality.score_texts(model, texts[:0])) == 0
