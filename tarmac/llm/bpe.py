@@ -13,7 +13,7 @@ import json
 import os
 import unicodedata
 from array import array
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import cached_property, lru_cache
 
 import ahocorasick
@@ -60,6 +60,12 @@ class WordEndBpe:
         self.words = lru_cache(maxsize=CACHED)(self._encode_bytes)
         self.chunks: dict[str, bytes] = {}
 
+    def forget(self) -> None:
+        """Empty the caches, which only save time."""
+        for cache in (self.edge, self.compatible, self.words):
+            cache.cache_clear()
+        self.chunks.clear()
+
     @cached_property
     def endings(self) -> ahocorasick.Automaton:
         """Finds the vocabulary entries that end at each position. Only encoding needs it."""
@@ -185,25 +191,29 @@ def _lists(coded: list[bytes]) -> pa.ListArray:
     return pa.ListArray.from_arrays(offsets, np.frombuffer(b"".join(coded), np.int32))
 
 
+def encode_batches(batches: Iterable[pa.RecordBatch],
+                   tokenizer: WordEndBpe) -> Iterator[pa.RecordBatch]:
+    """``doc_id``, ``ids`` and ``decoded`` of each row of ``batches`` (doc_id, text). At the end the
+    tokenizer's caches are emptied: the process goes on to other tasks, which need the memory."""
+    for batch in batches:
+        for at in range(0, len(batch), TOGETHER):
+            part = batch.slice(at, TOGETHER)
+            coded = [tokenizer.encode(t or "") for t in part["text"].to_pylist()]
+            decoded = [tokenizer.decode(np.frombuffer(c, np.int32).tolist()) for c in coded]
+            yield pa.RecordBatch.from_arrays(
+                [part["doc_id"], _lists(coded), pa.array(decoded, pa.string())],
+                ["doc_id", "ids", "decoded"])
+    tokenizer.forget()
+
+
 def encode_documents(docs: DataFrame, path: str | None = None) -> DataFrame:
     """``doc_id``, ``ids`` and ``decoded`` of every row of ``docs`` (doc_id, text). Repeated rows
     stay, and other columns are ignored."""
     file = tokenizer_file(docs.sparkSession, path)
-
-    def code(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = _tokenizer(file.value)
-        for batch in batches:
-            for at in range(0, len(batch), TOGETHER):
-                part = batch.slice(at, TOGETHER)
-                coded = [tokenizer.encode(t or "") for t in part["text"].to_pylist()]
-                decoded = [tokenizer.decode(np.frombuffer(c, np.int32).tolist()) for c in coded]
-                yield pa.RecordBatch.from_arrays(
-                    [part["doc_id"], _lists(coded), pa.array(decoded, pa.string())],
-                    ["doc_id", "ids", "decoded"])
-
     kind = docs.schema["doc_id"].dataType.simpleString()
     return docs.select("doc_id", "text").mapInArrow(
-        code, f"doc_id {kind}, ids array<int>, decoded string")
+        lambda batches: encode_batches(batches, _tokenizer(file.value)),
+        f"doc_id {kind}, ids array<int>, decoded string")
 
 
 def token_digests(docs: DataFrame, path: str | None = None) -> DataFrame:

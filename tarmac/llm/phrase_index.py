@@ -97,15 +97,11 @@ def _contains_range(sorted_list: np.ndarray, start: int, end: int) -> bool:
     return place < len(sorted_list) and sorted_list[place] < end
 
 
-def _segment_row(ids: list, texts: list[list[str]], known: dict[str, int] | None) -> dict:
-    """One row of the index. ``known``: numbers of the terms to index (None: all)."""
-    numbers: dict[str, int] = {} if known is None else known
-    codes, lengths = [], np.array([len(t) for t in texts], np.int32)
-    for text in texts:
-        codes += [numbers.setdefault(w, len(numbers)) for w in text] if known is None else \
-            [numbers.get(w, -1) for w in text]
-        codes.append(-1)
-    code = np.array(codes, np.int32)
+def _segment_row(ids: list, texts: list[np.ndarray], numbers: dict[str, int]) -> dict:
+    """One row of the index. ``texts``: of each document, the words' numbers in ``numbers``; words
+    that aren't indexed have -1."""
+    lengths, gap = np.array([len(t) for t in texts], np.int32), np.array([-1], np.int32)
+    code = np.concatenate([part for text in texts for part in (text, gap)])
     there = np.flatnonzero(code >= 0).astype(np.int32)
     order = np.argsort(code[there], kind="stable")
     used, counts = np.unique(code[there], return_counts=True)
@@ -116,6 +112,27 @@ def _segment_row(ids: list, texts: list[list[str]], known: dict[str, int] | None
             "ends": np.cumsum(counts).astype(np.int32), "positions": there[order].tobytes()}
 
 
+def segment_rows(batches: Iterable[pa.RecordBatch], known: dict[str, int] | None) -> Iterator[dict]:
+    """The index of ``batches`` (doc_id, text). ``known``: numbers of the terms to index (None:
+    all). Only one text at a time is held as words, the others as numbers."""
+    numbers = {} if known is None else known
+    ids, texts, size = [], [], 0
+    for batch in batches:
+        for doc_id, text in zip(*batch.columns, strict=True):
+            found = words(text.as_py())
+            codes = [numbers.setdefault(w, len(numbers)) for w in found] if known is None else \
+                [numbers.get(w, -1) for w in found]
+            ids.append(doc_id.as_py())
+            texts.append(np.array(codes, np.int32))
+            size += len(codes)
+            if size >= SEGMENT_WORDS:
+                yield _segment_row(ids, texts, numbers)
+                numbers = {} if known is None else known
+                ids, texts, size = [], [], 0
+    if ids:
+        yield _segment_row(ids, texts, numbers)
+
+
 def build_index(docs: DataFrame, terms: list[str] | None = None) -> DataFrame:
     """Index ``docs`` (doc_id, text). ``terms`` limits the postings to terms that will be asked
     for; document lengths and positions still count every word. The result is a stored table
@@ -127,24 +144,10 @@ def build_index(docs: DataFrame, terms: list[str] | None = None) -> DataFrame:
         ("firsts", pa.list_(pa.int32())), ("lengths", pa.list_(pa.int32())),
         ("terms", pa.list_(pa.string())), ("ends", pa.list_(pa.int32())),
         ("positions", pa.binary())])
-
-    def segments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        ids, texts, size = [], [], 0
-        write = lambda: pa.RecordBatch.from_pylist(
-            [_segment_row(ids, texts, shared.value)], schema=fields)
-        for batch in batches:
-            for doc_id, text in zip(*(c.to_pylist() for c in batch.columns), strict=True):
-                ids.append(doc_id)
-                texts.append(words(text))
-                size += len(texts[-1])
-                if size >= SEGMENT_WORDS:
-                    yield write()
-                    ids, texts, size = [], [], 0
-        if ids:
-            yield write()
-
     return reliable(docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
-        segments, SEGMENT), "phrase_index")
+        lambda batches: (pa.RecordBatch.from_pylist([row], schema=fields)
+                         for row in segment_rows(batches, shared.value)),
+        SEGMENT), "phrase_index")
 
 
 def search(index: DataFrame, phrases: dict[tuple[str, ...], list],
@@ -161,7 +164,8 @@ def search(index: DataFrame, phrases: dict[tuple[str, ...], list],
 
     def matches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for row in batch.to_pylist():
+            for at in range(len(batch)):  # a segment is large, so only one is held as a row
+                row = batch.slice(at, 1).to_pylist()[0]
                 segment, found = Segment.read(row), defaultdict(list)
                 for phrase, keys in shared.value:
                     starts = segment.near(phrase, within) if within else segment.phrase(phrase)

@@ -14,7 +14,7 @@ import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
-from tarmac.llm import bpe, chat_format, personal_data, quality, subword_model
+from tarmac.llm import bpe, chat_format, personal_data, phrase_index, quality, subword_model
 from tarmac.llm.texts import spaced_words
 
 ODD_TEXTS = {1: None, 2: "", 3: " \t\n", 4: "x" * 30_000, 5: "Ünï \xa0 çødé \x1c 漢字 😀", 6: "a a a"}
@@ -218,3 +218,29 @@ def test_scoring_holds_one_block_of_texts():
         tracemalloc.stop()
     assert scores[:4].tolist() == [0.5, 0.5, 1, 0]
     assert len(scores) == 3002 and len(quality.score_texts(model, texts[:0])) == 0
+
+
+@pytest.mark.parametrize("known", [None, {"w7": 0, "w8": 1}])
+def test_indexing_holds_one_text_as_words(known):
+    text = " ".join(f"W{i}" for i in range(1000))
+    batch = pa.RecordBatch.from_pydict({"doc_id": [*range(1000), None], "text": [text] * 1000 + [None]})
+    tracemalloc.start()
+    try:
+        [row] = phrase_index.segment_rows([batch], known)
+        assert tracemalloc.get_traced_memory()[1] < 45e6
+    finally:
+        tracemalloc.stop()
+    assert row["doc_ids"] == [*range(1000), None] and row["lengths"].tolist() == [1000] * 1000 + [0]
+    positions = np.split(np.frombuffer(row["positions"], np.int32), row["ends"][:-1])
+    assert len(positions) == len(known or range(1000))
+    assert positions[row["terms"].index("w8")].tolist() == [8 + 1001 * i for i in range(1000)]
+
+
+def test_encoding_leaves_no_cached_words_behind(tokenizers):
+    ours, library = tokenizers
+    batch = pa.RecordBatch.from_pydict({"doc_id": [1, 2], "text": ["Some words, some more", None]})
+    found = pa.Table.from_batches(bpe.encode_batches([batch, batch], ours))
+    ids = library.encode("Some words, some more", add_special_tokens=False).ids
+    assert found["ids"].to_pylist() == [ids, []] * 2
+    assert not ours.chunks
+    assert [c.cache_info().currsize for c in (ours.edge, ours.compatible, ours.words)] == [0] * 3
