@@ -12,7 +12,7 @@ flight month and airport) and ``months`` (the table itself, by flight month).
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tarmac.functions.dates import flight_date
@@ -63,10 +63,12 @@ def load_delivery(delivery: DataFrame, folder: str) -> DataFrame:
     time."""
     spark = delivery.sparkSession
     read = lambda schema, part: spark.read.schema(schema).parquet(f"{folder}/{part}")
-    rows = _rows(delivery)
-    months = rows.select("load_month", "flight_month").distinct().collect()
-    loaded, flown = ({r[i] for r in months} for i in range(2))
+    # The months are noted while the rows are written, so that the delivery is read once.
+    written = Observation()
+    rows = _rows(delivery).observe(
+        written, F.collect_set(F.struct("load_month", "flight_month")).alias("months"))
     rows.write.mode("append").partitionBy("load_month").parquet(f"{folder}/rows")
+    loaded, flown = ({r[i] for r in written.get["months"]} for i in range(2))
     touched = F.col("load_month").isin([d for d in loaded if d])
     if None in loaded:
         touched = touched | F.col("load_month").isNull()

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 
 import pytest
@@ -47,3 +48,24 @@ def test_only_touched_months_are_rewritten(spark, scratch):
     after = files()
     assert len(before) > 4 and {str(m) for m in after if after[m] != before.get(m)} == {"2019-04-01"}
     assert monthly_airports.load_delivery(flights.limit(0), scratch).count() > 0
+
+
+def test_a_delivery_is_read_once(spark, scratch):
+    flights = tables.flights(spark, os.path.join(data_root(), "sf0.001"))
+    read = spark.sparkContext.accumulator(0)
+    count = F.udf(lambda day: read.add(1) or True, "boolean").asNondeterministic()
+    monthly_airports.load_delivery(flights.where(count("DAY")), scratch)
+    assert read.value == flights.count()
+
+
+def test_rows_without_load_time_airport_or_date(spark, scratch):
+    # Made-up changes to one flight for the test.
+    flight = tables.flights(spark, os.path.join(data_root(), "sf0.001")).limit(1).drop("MONTH", "DAY", "LOADED_AT")
+    odd = spark.createDataFrame(
+        [(2, 1, None), (2, 1, None), (2, 2, None), (2, 30, None), (3, 1, dt.datetime(2020, 1, 1))],
+        "MONTH int, DAY int, LOADED_AT timestamp")
+    delivery = flight.crossJoin(odd).withColumn("ORIGIN_AIRPORT", F.lit(None).cast("string"))
+    for _ in range(2):
+        table = monthly_airports.load_delivery(delivery, scratch)
+        got = table.select(F.month("flight_month"), "ORIGIN_AIRPORT", "flights", F.year("last_loaded")).collect()
+        assert same_multiset(got, [(2, None, 2, None), (3, None, 1, 2020)])
