turnaround_delays: shuffle the columns in use, not whole flights

Symptom: Flights were shuffled with all 32 columns, only to find those delivered twice; the report uses nine of them.
Evidence: Over 2,424,168 flights (0.08 GB) the job wrote and read 255 MB of shuffle.
Fix: The columns in use are shuffled with two hashes of the row, which tell a repeat from another flight at the same time.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 426 -> 356 s, shuffle 2.52 -> 1.13 GB, spill 0.00 -> 0.00 GB, read 0.79 -> 0.79 GB, longest task 16 -> 12 s, peak JVM execution memory of a task 587 -> 772 MB; at 6 GB of input CPU 1588 -> 1350 s, shuffle 15.07 -> 6.79 GB, spill 0.00 -> 0.00 GB, read 4.70 -> 4.70 GB, longest task 21 -> 16 s, peak JVM execution memory of a task 738 -> 403 MB; with hot keys, at 1 GB of input CPU 416 -> 374 s, shuffle 2.54 -> 1.13 GB, spill 0.00 -> 0.00 GB, read 0.78 -> 0.78 GB, longest task 19 -> 14 s, peak JVM execution memory of a task 587 -> 772 MB.

@@ -5,10 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tarmac.operators.quality import row_hashes
 from tarmac.sources import tables
 
 LATE_MINUTES = 15
 AIRCRAFT_DAY = ["YEAR", "MONTH", "DAY", "_aircraft"]
+IN_ORDER = ["SCHEDULED_DEPARTURE", "ORIGIN_AIRPORT", "DESTINATION_AIRPORT", "DEPARTURE_DELAY",
+            "ARRIVAL_DELAY"]
 
 
 def turnaround_delays(flights: DataFrame, late_minutes: int = LATE_MINUTES) -> DataFrame:
@@ -21,15 +24,15 @@ def turnaround_delays(flights: DataFrame, late_minutes: int = LATE_MINUTES) -> D
     numbers don't matter.
 
     Flights are shuffled once, by aircraft and day: repeats are equal in these too, so that they
-    are removed where the flights are then put in order.
+    are removed where the flights are then put in order. Hashes of the rows tell repeats from other
+    flights, so that only the columns in use are shuffled with them.
     """
-    flown = (flights.withColumn("_aircraft", F.upper(F.trim("TAIL_NUMBER")))
+    flown = (flights.select("YEAR", "MONTH", "DAY", F.upper(F.trim("TAIL_NUMBER")).alias("_aircraft"),
+                            *IN_ORDER, *row_hashes(flights))
              .where(F.col("DEPARTURE_DELAY").isNotNull()
                     & F.col("SCHEDULED_DEPARTURE").isNotNull() & (F.col("_aircraft") != ""))
              .repartition(*AIRCRAFT_DAY).dropDuplicates())
-    in_order = Window.partitionBy(*AIRCRAFT_DAY).orderBy(
-        "SCHEDULED_DEPARTURE", "ORIGIN_AIRPORT", "DESTINATION_AIRPORT", "DEPARTURE_DELAY",
-        "ARRIVAL_DELAY")
+    in_order = Window.partitionBy(*AIRCRAFT_DAY).orderBy(*IN_ORDER)
     turns = flown.select(
         F.col("DESTINATION_AIRPORT").alias("airport"), F.col("ARRIVAL_DELAY").alias("arrival"),
         F.lead("ORIGIN_AIRPORT").over(in_order).alias("next_origin"),

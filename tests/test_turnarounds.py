@@ -41,3 +41,20 @@ def test_flights_are_shuffled_once(spark, sf001):
 
     plan = turnaround_delays(tables.flights(spark, sf001))._jdf.queryExecution().executedPlan()
     assert plan.toString().count("Exchange hashpartitioning") == 2  # flights, then airports
+
+
+def test_equal_times_of_different_flights_count(spark):
+    # Made-up round trips: the same times and airports, but other numbers, of which some are missing.
+    trip = (2019, 1, 1, "N1", "AAA", "AAA", 600, 0, 0)
+    rows = [(*trip, 1, None), (*trip, None, 1), (*trip, None, None), (*trip, 1, None)]
+    flights = spark.createDataFrame(rows, COLUMNS + ", DISTANCE int, TAXI_IN int")
+    assert same_multiset(turnaround_delays(flights).collect(), [("AAA", 2, 0, 0, 0.0)])
+
+
+def test_unused_columns_are_not_shuffled(spark, sf001):
+    from tarmac.sources import tables
+
+    plan = turnaround_delays(tables.flights(spark, sf001))._jdf.queryExecution().optimizedPlan()
+    while plan.nodeName() != "RepartitionByExpression":
+        plan = plan.children().head()
+    assert plan.output().size() == 11  # nine columns in use and two hashes
